@@ -23,7 +23,7 @@ vertex table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -140,13 +140,15 @@ def prepare_graph(graph: LinkGraph, include_sinks: bool = False):
 
 
 def rank_graph(graph: LinkGraph, iterations: int = ITERATIONS, damping: float = DAMPING,
-               include_sinks: bool = False, count_links: bool = False) -> RankRun:
+               include_sinks: bool = False, count_links: bool = False,
+               on_step: Callable[[RankStep], None] | None = None) -> RankRun:
     """Rank every page of ``graph`` for a fixed number of iterations.
 
     N counts the listed pages (sinks are left out unless ``include_sinks``);
     r_0 is 1/N on the listed pages.  Sinks have no out-edges, so leaving
     them out of r_0 changes no contribution.  An empty graph gives N = 0 and
-    no ranks.
+    no ranks.  ``on_step`` is called with every checkpointed iteration, to
+    save its state for example.
     """
     vertices, wedges, listed, n = prepare_graph(graph, include_sinks)
     if n == 0:
@@ -157,6 +159,8 @@ def rank_graph(graph: LinkGraph, iterations: int = ITERATIONS, damping: float =
     for step in iterate_ranks(vertices, wedges, initial, iterations, damping, run.teleport,
                               count_links=count_links):
         run.steps.append(step)
+        if on_step is not None:
+            on_step(step)
     wedges.unpersist()
     return run
 
