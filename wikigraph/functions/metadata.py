@@ -79,4 +79,4 @@ DUMP_DATE_PATTERN = r"(?<![0-9])([0-9]{8})(?![0-9])"
 
 def dump_date(dump_name: Column) -> Column:
     digits = F.regexp_extract(dump_name, DUMP_DATE_PATTERN, 1)
-    return F.when(digits != "", F.try_to_date(digits, F.lit("yyyyMMdd")))
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))

@@ -15,7 +15,7 @@ from wikigraph.operators import graph as g, rank as r
 from wikigraph.operators.order import rank_order, with_positions
 from wikigraph.session import fresh_output_dir, materialize
 from wikigraph.sources.tables import dump_records
-from wikigraph.sources.writers import reject_unsafe_text, write_lines
+from wikigraph.sources.writers import adjacency_text, rank_state_text, reject_unsafe_text, write_lines
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> g.LinkGraph:
@@ -37,10 +37,6 @@ def write_link_table_text(spark: SparkSession, tables_dir: str, output_dir: str
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
 
 
-def adjacency_text(adjacency: DataFrame) -> DataFrame:
-    return adjacency.select("title", ln.adjacency_line(F.col("title"), F.col("outlinks")).alias("line"))
-
-
 def write_adjacency_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                          mode: str = "errorifexists") -> DataFrame:
     """Adjacency lists as text, one ``title TAB link…`` line per listed page."""
@@ -60,12 +56,6 @@ def write_page_count_text(spark: SparkSession, tables_dir: str, output_dir: str
     return lines
 
 
-def rank_state_text(ranks: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """(title, line) rank-state lines; pages without an adjacency row get no links."""
-    joined = ranks.join(adjacency, "title", "left")
-    return joined.select("title", ln.rank_state_line(F.col("title"), F.col("rank"), F.col("outlinks")).alias("line"))
-
-
 def write_rank_state_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                           mode: str = "errorifexists", iteration: int = 1) -> DataFrame:
     """The rank state after ``iteration`` as ``title TAB rank TAB link…`` lines."""

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from wikigraph.operators import extract, graph as g
 from wikigraph.operators.order import top_k
+from wikigraph.session import fresh_output_dir, materialize
 from wikigraph.sources.tables import dump_records, read_table
+from wikigraph.sources.writers import write_adjacency, write_link_table, write_page_count
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> g.LinkGraph:
@@ -94,15 +96,22 @@ def backlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.backlinks(_graph(spark, tables_dir).edges)
 
 
-def adjacency_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sorted out-link list of every listed page, as the ranking consumes it."""
-    return _graph(spark, tables_dir).adjacency()
+def adjacency_lists(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Sorted out-link list of every listed page, as the ranking consumes it.
+
+    The lists are also written as adjacency text under ``output_dir``.
+    """
+    adjacency = materialize(_graph(spark, tables_dir).adjacency())
+    write_adjacency(adjacency, output_dir or fresh_output_dir(spark, "adjacency_lists"))
+    return adjacency
 
 
-def count_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """N, the number of listed pages (pages minus sinks)."""
+def count_pages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """N, the number of listed pages (pages minus sinks), also written as ``N=<n>`` text."""
     listed = _graph(spark, tables_dir).listed()
-    return listed.agg(F.count(F.lit(1)).alias("n"))
+    count = materialize(listed.agg(F.count(F.lit(1)).alias("n")))
+    write_page_count(count, output_dir or fresh_output_dir(spark, "count_pages"))
+    return count
 
 
 def out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,9 +124,14 @@ def link_table_with_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _graph(spark, tables_dir).link_table(include_sinks=True)
 
 
-def extract_link_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Edges plus a target-less row per orphan, as the first job of a run emits it."""
-    return _graph(spark, tables_dir).link_table()
+def extract_link_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Edges plus a target-less row per orphan, as the first job of a run emits it.
+
+    The table is also written as link-table text under ``output_dir``.
+    """
+    table = materialize(_graph(spark, tables_dir).link_table())
+    write_link_table(table, output_dir or fresh_output_dir(spark, "extract_link_table"))
+    return table
 
 
 def self_link_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

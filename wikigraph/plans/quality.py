@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from wikigraph.functions import metadata as md, wikitext as wt
+from wikigraph.session import fresh_output_dir
 from wikigraph.sources.tables import dump_records
 
 COPY_COLUMNS = ("dump_name", "byte_offset", "fetched_at")
@@ -56,14 +57,19 @@ def quarantine_reason(xml) -> F.Column:
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str, side_table: str | None = None) -> DataFrame:
-    """Broken records with the first reason that applies; optionally written with their xml."""
+    """Broken records with the first reason that applies.
+
+    They are also written to the side table ``side_table`` with their raw
+    xml.  The reason is computed on every copy before the copies are
+    collapsed, so only flagged records cross the shuffle.
+    """
     records = dump_records(spark, tables_dir)
     flagged = (records.select("record_id", "dump_name", "xml", quarantine_reason(F.col("xml")).alias("reason"))
                .where(F.col("reason").isNotNull())
                .dropDuplicates(["record_id"]))
-    if side_table:
-        flagged.write.mode("errorifexists").parquet(side_table)
-    return flagged.select("record_id", "dump_name", "reason")
+    target = side_table or fresh_output_dir(spark, "record_quarantine")
+    flagged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).select("record_id", "dump_name", "reason")
 
 
 def page_table(records: DataFrame) -> DataFrame:
@@ -93,10 +99,11 @@ def ingest_into(spark: SparkSession, pages: DataFrame, table_path: str) -> None:
 def ingest_dump_records(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Load dump records into the typed page table, idempotent under re-delivery and reruns.
 
-    Returns the typed rows of every distinct record; with ``table_path``
-    the ones not stored yet are appended to that table.
+    The rows not stored yet are appended to the table at ``table_path``
+    (partitioned by dump_date); returns that table's rows.
     """
     pages = page_table(dump_records(spark, tables_dir))
-    if table_path:
-        ingest_into(spark, pages, table_path)
-    return pages
+    table_path = table_path or fresh_output_dir(spark, "pages")
+    ingest_into(spark, pages, table_path)
+    return spark.read.parquet(table_path).select(
+        "record_id", "dump_name", "dump_date", "fetched_at", "title", "rev_timestamp", "copies")

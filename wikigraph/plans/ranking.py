@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from wikigraph.operators import extract, graph as g, rank as r
 from wikigraph.operators.order import rank_order, top_k, with_positions
+from wikigraph.session import fresh_output_dir, materialize
 from wikigraph.sources.tables import dump_records
+from wikigraph.sources.writers import write_adjacency, write_page_count, write_rank_state
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -29,9 +31,18 @@ def link_rank(spark: SparkSession, tables_dir: str, iterations: int = r.ITERATIO
     return _run(spark, tables_dir, iterations=iterations, damping=damping).final
 
 
-def link_rank_with_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same ranking with every page, sinks included, counted in N."""
-    return _run(spark, tables_dir, include_sinks=True).final
+def link_rank_with_sinks(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same ranking with every page, sinks included, counted in N.
+
+    Under ``output_dir`` the adjacency (an empty list for every sink) and the
+    page count M are written as text.
+    """
+    graph = g.build_link_graph(dump_records(spark, tables_dir))
+    out = output_dir or fresh_output_dir(spark, "link_rank_with_sinks")
+    write_adjacency(graph.adjacency(include_sinks=True), f"{out}/adjacency")
+    run = r.rank_graph(graph, include_sinks=True)
+    write_page_count(spark.createDataFrame([(run.n,)], "n bigint"), f"{out}/page_count")
+    return run.final
 
 
 def _first_iteration(spark: SparkSession, tables_dir: str):
@@ -75,9 +86,20 @@ def _tagged(run: r.RankRun, iterations) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def rank_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank of every page at every iteration of one run."""
-    run = _run(spark, tables_dir)
+def rank_snapshots(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank of every page at every iteration of one run.
+
+    The state of each iteration is saved as rank-state text in
+    ``output_dir/iter-XX``.
+    """
+    graph = g.build_link_graph(dump_records(spark, tables_dir))
+    out = output_dir or fresh_output_dir(spark, "rank_snapshots")
+    adjacency = materialize(graph.adjacency())
+
+    def save(step: r.RankStep) -> None:
+        write_rank_state(step.ranks, adjacency, f"{out}/iter-{step.iteration:02d}")
+
+    run = r.rank_graph(graph, on_step=save)
     if not run.steps:
         return run.initial.select(F.lit(0).cast("int").alias("iteration"), "title", "rank").limit(0)
     return _tagged(run, range(1, len(run.steps) + 1))

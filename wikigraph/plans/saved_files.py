@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from wikigraph.functions import lines as ln
 from wikigraph.operators import graph as g, rank as r
 from wikigraph.operators.order import rank_order, with_positions
-from wikigraph.session import materialize
+from wikigraph.session import fresh_output_dir, materialize
 from wikigraph.sources import saved_text as st
 from wikigraph.sources.tables import read_table
+from wikigraph.sources.writers import reject_unsafe_text, write_adjacency, write_lines, write_page_count
 
 
 def parse_link_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,14 +36,26 @@ def merge_out_links_of(links: DataFrame) -> DataFrame:
     return g.sorted_lists(links.where(F.col("src") != ""), "src", "dst", "title", "outlinks")
 
 
-def merge_out_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group a saved link table into one sorted out-link list per source page."""
-    return merge_out_links_of(st.parse_link_lines(read_table(spark, tables_dir, "link_lines")))
+def merge_out_links(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group a saved link table into one sorted out-link list per source page.
 
+    The lists are written as adjacency text under ``output_dir``; lines
+    whose fields hold a newline or tab cannot occur, since fields come from
+    splitting lines at tabs.
+    """
+    adjacency = materialize(merge_out_links_of(st.parse_link_lines(read_table(spark, tables_dir, "link_lines"))))
+    write_adjacency(adjacency, output_dir or fresh_output_dir(spark, "merge_out_links"))
+    return adjacency
 
-def count_listed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """N of a run: the number of lines of its adjacency file, whatever they hold."""
-    return read_table(spark, tables_dir, "adjacency_lines").agg(F.count(F.lit(1)).alias("n"))
+
+def count_listed_pages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """N of a run: the number of lines of its adjacency file, whatever they hold.
+
+    Written as ``N=<n>`` and a tab under ``output_dir``.
+    """
+    count = materialize(read_table(spark, tables_dir, "adjacency_lines").agg(F.count(F.lit(1)).alias("n")))
+    write_page_count(count, output_dir or fresh_output_dir(spark, "count_listed_pages"))
+    return count
 
 
 def drop_blank_key_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,13 +80,20 @@ def first_row_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_rows(st.parse_adjacency_lines(read_table(spark, tables_dir, "adjacency_lines")))
 
 
-def initial_rank_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Starting state 1/N for every title of a saved adjacency file."""
+def initial_rank_state(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Starting state 1/N for every title of a saved adjacency file.
+
+    The state is written as ``title TAB rank TAB link…`` lines under ``output_dir``.
+    """
     lines = read_table(spark, tables_dir, "adjacency_lines")
     n = lines.count()
     state = first_rows(st.parse_adjacency_lines(lines))
     rank = F.lit(1.0 / n) if n else F.lit(None).cast("double")
-    return state.select("title", rank.alias("rank"), "outlinks")
+    state = materialize(state.select("title", rank.alias("rank"), "outlinks"))
+    reject_unsafe_text(state, ["title"])
+    write_lines(state.select(ln.rank_state_line(F.col("title"), F.col("rank"), F.col("outlinks")).alias("line")),
+                output_dir or fresh_output_dir(spark, "initial_rank_state"))
+    return state
 
 
 def rank_saved_state(state: DataFrame, n: int, iterations: int = r.ITERATIONS,
@@ -142,10 +162,9 @@ def link_line_problems(lines: DataFrame) -> DataFrame:
 
 
 def validate_link_lines(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Malformed saved link-table lines and why; optionally written apart with the line."""
-    bad = link_line_problems(read_table(spark, tables_dir, "link_lines"))
-    if quarantine_dir:
-        bad.write.mode("errorifexists").parquet(quarantine_dir)
+    """Malformed saved link-table lines and why; also written apart with the line itself."""
+    bad = materialize(link_line_problems(read_table(spark, tables_dir, "link_lines")))
+    bad.write.mode("errorifexists").parquet(quarantine_dir or fresh_output_dir(spark, "link_line_quarantine"))
     return bad.select("file_name", "line_no", "reason")
 
 

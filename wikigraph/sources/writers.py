@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wikigraph.functions import lines as ln
 from wikigraph.functions import wikitext as wt
 
 
@@ -49,3 +50,38 @@ def write_lines(lines: DataFrame, path: str, column: str = "line", mode: str = "
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
+
+
+def adjacency_text(adjacency: DataFrame) -> DataFrame:
+    """(title, line): ``title TAB link…``, or ``title TAB`` for a page without links."""
+    return adjacency.select("title", ln.adjacency_line(F.col("title"), F.col("outlinks")).alias("line"))
+
+
+def rank_state_text(ranks: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """(title, line) rank-state lines; pages without an adjacency row get no links."""
+    joined = ranks.join(adjacency, "title", "left")
+    return joined.select("title", ln.rank_state_line(F.col("title"), F.col("rank"), F.col("outlinks")).alias("line"))
+
+
+def write_adjacency(adjacency: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
+    """Adjacency sink: one line per page, links in list order."""
+    reject_unsafe_text(adjacency, ["title"], ["outlinks"])
+    write_lines(adjacency_text(adjacency), path, mode=mode, single_file=single_file)
+
+
+def write_link_table(table: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
+    """Link-table sink: ``src TAB dst`` per edge, a bare title for a target-less row."""
+    reject_unsafe_text(table, ["src", "dst"])
+    write_lines(table.select(ln.link_table_line(F.col("src"), F.col("dst")).alias("line")), path,
+                mode=mode, single_file=single_file)
+
+
+def write_page_count(count: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Count sink: one file holding ``N=<n>`` and a tab; ``count`` has one row with ``n``."""
+    write_lines(count.select(ln.page_count_line(F.col("n")).alias("line")), path, mode=mode, single_file=True)
+
+
+def write_rank_state(ranks: DataFrame, adjacency: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Rank-state sink: ``title TAB rank TAB link…`` per ranked page."""
+    reject_unsafe_text(ranks, ["title"])
+    write_lines(rank_state_text(ranks, adjacency), path, mode=mode)
