@@ -72,15 +72,34 @@ def attach_inbound(vertices: DataFrame, inbound: DataFrame, damping: float | str
                          (_value(damping) * received + _value(teleport)).alias("rank"))
 
 
-def rank_step(vertices: DataFrame, wedges: DataFrame, ranks: DataFrame, damping: float | str,
-              teleport: float | str, keys: Sequence[str] = (),
+def unlinked_vertices(vertices: DataFrame, wedges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys…, title) of vertices that no edge points to; their rank is the teleport term alone."""
+    keys = list(keys)
+    targets = wedges.select(*keys, F.col("dst").alias("title"))
+    return vertices.select(*keys, "title").join(targets, keys + ["title"], "left_anti")
+
+
+def rank_step(wedges: DataFrame, ranks: DataFrame, unlinked: DataFrame, damping: float | str,
+              teleport: float | str, keys: Sequence[str] = (), params: DataFrame | None = None,
               observation: Observation | None = None) -> DataFrame:
-    """One synchronous update: the next rank of every vertex."""
+    """One synchronous update: the next rank of every vertex.
+
+    Linked vertices get ``d * inbound + t`` from the aggregated
+    contributions; the others (``unlinked``, computed once) get ``t``.  The
+    two parts are unioned, so the vertex table is not joined again in any
+    iteration.  With ``params`` (keys…, damping, teleport) the damping and
+    teleport are per key and named by ``damping`` and ``teleport``.
+    """
+    keys = list(keys)
     contributions = rank_contributions(wedges, ranks, keys)
     if observation is not None:
         contributions = contributions.observe(observation, F.count(F.lit(1)).alias("links"))
-    nxt = attach_inbound(vertices, inbound_rank(contributions, keys), damping, teleport, keys)
-    return nxt.select(*keys, "title", "rank")
+    inbound = inbound_rank(contributions, keys)
+    if params is not None:
+        inbound = inbound.join(params, keys)
+        unlinked = unlinked.join(params, keys)
+    linked = inbound.select(*keys, "title", (_value(damping) * F.col("inbound") + _value(teleport)).alias("rank"))
+    return linked.unionByName(unlinked.select(*keys, "title", _value(teleport).alias("rank")))
 
 
 @dataclass
@@ -94,10 +113,12 @@ def iterate_ranks(vertices: DataFrame, wedges: DataFrame, initial: DataFrame, it
                   damping: float | str, teleport: float | str, keys: Sequence[str] = (),
                   count_links: bool = False) -> Iterator[RankStep]:
     """Yield the checkpointed ranks after each of ``iterations`` updates."""
+    unlinked = materialize(unlinked_vertices(vertices, wedges, keys))
     ranks = initial
     for i in range(1, iterations + 1):
         observation = Observation(f"links_{i}") if count_links else None
-        ranks = materialize(rank_step(vertices, wedges, ranks, damping, teleport, keys, observation))
+        ranks = materialize(rank_step(wedges, ranks, unlinked, damping, teleport, keys,
+                                      observation=observation))
         links = int(observation.get.get("links", 0)) if observation is not None else None
         yield RankStep(i, ranks, links)
 
