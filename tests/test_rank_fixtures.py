@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
-
 from tests.conftest import dump
 from wikigraph.operators import graph as g, rank as r
 from wikigraph.operators.order import rank_order, with_positions
@@ -121,8 +119,7 @@ def test_results_do_not_depend_on_partitioning(spark):
 
 def test_plan_has_no_python_udf_or_cartesian_product(spark):
     graph = g.build_link_graph(dump(spark, EXAMPLE))
-    vertices, wedges, listed, n = r.prepare_graph(graph)
-    initial = listed.select("title", F.lit(1.0 / n).alias("rank"))
+    vertices, wedges, initial, n = r.prepare_graph(graph)
     unlinked = r.unlinked_vertices(vertices, wedges)
     plan = r.rank_step(wedges, initial, unlinked, 0.85, 0.15 / n)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):

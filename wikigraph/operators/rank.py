@@ -152,12 +152,27 @@ def _empty_ranks(vertices: DataFrame) -> DataFrame:
 
 
 def prepare_graph(graph: LinkGraph, include_sinks: bool = False):
-    """Persisted inputs of a ranking: vertices, weighted edges, listed pages and N."""
+    """Inputs of a ranking: vertices, weighted edges, initial ranks and N.
+
+    The parsed link table and the edges are cached first, so the dump is
+    parsed once however many actions follow; the vertices and the initial
+    ranks are checkpointed and N is counted from the checkpoint.  The
+    caller releases the caches with ``release``.
+    """
+    graph.record_links.persist(StorageLevel.MEMORY_AND_DISK)
+    graph.edges.persist(StorageLevel.MEMORY_AND_DISK)
     vertices = materialize(graph.vertices.select("title"))
     wedges = weighted_edges(graph.edges).persist(StorageLevel.MEMORY_AND_DISK)
-    listed = graph.listed(include_sinks)
+    listed = materialize(graph.listed(include_sinks))
     n = listed.count()
-    return vertices, wedges, listed, n
+    initial = listed.select("title", F.lit(1.0 / n if n else 0.0).alias("rank"))
+    return vertices, wedges, initial, n
+
+
+def release(graph: LinkGraph, wedges: DataFrame) -> None:
+    wedges.unpersist()
+    graph.edges.unpersist()
+    graph.record_links.unpersist()
 
 
 def rank_graph(graph: LinkGraph, iterations: int = ITERATIONS, damping: float = DAMPING,
@@ -171,19 +186,19 @@ def rank_graph(graph: LinkGraph, iterations: int = ITERATIONS, damping: float =
     no ranks.  ``on_step`` is called with every checkpointed iteration, to
     save its state for example.
     """
-    vertices, wedges, listed, n = prepare_graph(graph, include_sinks)
-    if n == 0:
-        empty = _empty_ranks(vertices)
-        return RankRun(0, damping, vertices, empty, [])
-    initial = materialize(listed.select("title", F.lit(1.0 / n).alias("rank")))
-    run = RankRun(n, damping, vertices, initial)
-    for step in iterate_ranks(vertices, wedges, initial, iterations, damping, run.teleport,
-                              count_links=count_links):
-        run.steps.append(step)
-        if on_step is not None:
-            on_step(step)
-    wedges.unpersist()
-    return run
+    vertices, wedges, initial, n = prepare_graph(graph, include_sinks)
+    try:
+        if n == 0:
+            return RankRun(0, damping, vertices, _empty_ranks(vertices), [])
+        run = RankRun(n, damping, vertices, initial)
+        for step in iterate_ranks(vertices, wedges, initial, iterations, damping, run.teleport,
+                                  count_links=count_links):
+            run.steps.append(step)
+            if on_step is not None:
+                on_step(step)
+        return run
+    finally:
+        release(graph, wedges)
 
 
 def rank_until_converged(graph: LinkGraph, tolerance: float = 1e-6, max_iterations: int = 200,
@@ -191,27 +206,28 @@ def rank_until_converged(graph: LinkGraph, tolerance: float = 1e-6, max_iteratio
     """Iterate until the largest rank change over all pages is below ``tolerance / N``.
 
     Returns the run holding only the last ranks and the iteration reached.
-    Each test is one aggregate over a join of two co-partitioned checkpoints.
+    Each test is one aggregate over a join of two checkpointed rank tables.
     """
-    vertices, wedges, listed, n = prepare_graph(graph)
-    if n == 0:
-        return RankRun(0, damping, vertices, _empty_ranks(vertices), []), 0
-    initial = materialize(listed.select("title", F.lit(1.0 / n).alias("rank")))
-    run = RankRun(n, damping, vertices, initial)
-    previous = vertices.join(initial, "title", "left").select(
-        "title", F.coalesce("rank", F.lit(0.0)).alias("rank"))
-    reached = 0
-    for step in iterate_ranks(vertices, wedges, initial, max_iterations, damping, run.teleport):
-        reached = step.iteration
-        change = (step.ranks.alias("a").join(previous.alias("b"), "title")
-                  .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("m"))
-                  .first()["m"])
-        run.steps = [step]
-        previous = step.ranks
-        if change is None or change < tolerance / n:
-            break
-    wedges.unpersist()
-    return run, reached
+    vertices, wedges, initial, n = prepare_graph(graph)
+    try:
+        if n == 0:
+            return RankRun(0, damping, vertices, _empty_ranks(vertices), []), 0
+        run = RankRun(n, damping, vertices, initial)
+        previous = vertices.join(initial, "title", "left").select(
+            "title", F.coalesce("rank", F.lit(0.0)).alias("rank"))
+        reached = 0
+        for step in iterate_ranks(vertices, wedges, initial, max_iterations, damping, run.teleport):
+            reached = step.iteration
+            change = (step.ranks.alias("a").join(previous.alias("b"), "title")
+                      .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("m"))
+                      .first()["m"])
+            run.steps = [step]
+            previous = step.ranks
+            if change is None or change < tolerance / n:
+                break
+        return run, reached
+    finally:
+        release(graph, wedges)
 
 
 def state_graph(state: DataFrame, keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:

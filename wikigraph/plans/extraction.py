@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wikigraph.operators import extract, graph as g
 from wikigraph.operators.order import top_k
-from wikigraph.session import fresh_output_dir, materialize
+from wikigraph.session import fresh_output_dir, materialize, persisted
 from wikigraph.sources.tables import dump_records, read_table
 from wikigraph.sources.writers import write_adjacency, write_link_table, write_page_count
 
@@ -195,26 +195,22 @@ def dropped_link_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     a difference of array sizes per record, plus the edge count, so no span
     is exploded or shuffled.
     """
-    spans = extract.record_spans(dump_records(spark, tables_dir))
     wt = extract.wt
-    sizes = spans.select(
-        F.coalesce(F.size("spans"), F.lit(0)).alias("all_spans"),
-        F.coalesce(F.size(wt.article_spans(F.col("spans"))), F.lit(0)).alias("article"),
-        F.coalesce(F.size(wt.clean_targets(F.col("spans"))), F.lit(0)).alias("nonblank"),
-        F.coalesce(F.size(wt.distinct_links(F.col("spans"))), F.lit(0)).alias("distinct"))
-    totals = sizes.agg(*[F.sum(c).cast("bigint").alias(c)
-                         for c in ("all_spans", "article", "nonblank", "distinct")])
-    graph = g.graph_from_record_links(
-        spans.select("record_id", "title",
-                     F.coalesce(wt.distinct_links(F.col("spans")), wt.empty_string_array()).alias("links")))
-    edges = graph.edges.agg(F.count(F.lit(1)).alias("edges"))
-    t = totals.first()
-    e = edges.first()["edges"]
+    spans = extract.record_spans(dump_records(spark, tables_dir)).select(
+        "record_id", "title", "spans",
+        F.coalesce(wt.distinct_links(F.col("spans")), wt.empty_string_array()).alias("links"))
+    with persisted(spans):
+        t = spans.agg(*[F.coalesce(F.sum(F.coalesce(F.size(c), F.lit(0))), F.lit(0)).cast("bigint").alias(name)
+                        for name, c in (("all_spans", F.col("spans")),
+                                        ("article", wt.article_spans(F.col("spans"))),
+                                        ("nonblank", wt.clean_targets(F.col("spans"))),
+                                        ("distinct", F.col("links")))]).first()
+        e = g.graph_from_record_links(spans.select("record_id", "title", "links")).edges.count()
     counts = {
-        "namespace_or_anchor": (t["all_spans"] or 0) - (t["article"] or 0),
-        "blank": (t["article"] or 0) - (t["nonblank"] or 0),
-        "repeat": (t["nonblank"] or 0) - (t["distinct"] or 0),
-        "red": (t["distinct"] or 0) - e,
+        "namespace_or_anchor": t["all_spans"] - t["article"],
+        "blank": t["article"] - t["nonblank"],
+        "repeat": t["nonblank"] - t["distinct"],
+        "red": t["distinct"] - e,
         "edge": e,
     }
     rows = [(reason, int(v)) for reason, v in counts.items() if v > 0]
@@ -244,22 +240,25 @@ def namespace_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-row health summary of an extraction."""
-    records = dump_records(spark, tables_dir)
-    graph = g.build_link_graph(records)
-    roles = graph.roles
-    counted = extract.normalized_titles(records).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("title") != "", True)).alias("titled")).first()
-    role_counts = roles.agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.count(F.when(F.col("in_degree") == 0, True)).alias("orphans"),
-        F.count(F.when((F.col("in_degree") > 0) & (F.col("out_degree") == 0), True)).alias("sinks"),
-        F.count(F.when((F.col("out_degree") > 0) | (F.col("in_degree") == 0), True)).alias("n")).first()
-    edge_counts = graph.edges.agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.count(F.when(F.col("src") == F.col("dst"), True)).alias("self_links")).first()
-    pairs = graph.pairs.count()
+    """One-row health summary of an extraction, from one parse of the dump."""
+    wt = extract.wt
+    parsed = extract.distinct_records(dump_records(spark, tables_dir),
+                                      title=wt.normalize_title(wt.record_title("xml")),
+                                      links=wt.record_links("xml"))
+    with persisted(parsed):
+        counted = parsed.agg(F.count(F.lit(1)).alias("records"),
+                             F.count(F.when(F.col("title") != "", True)).alias("titled")).first()
+        graph = g.graph_from_record_links(parsed.where(F.col("title") != ""))
+        with persisted(graph.edges):
+            role_counts = graph.roles.agg(
+                F.count(F.lit(1)).alias("pages"),
+                F.count(F.when(F.col("in_degree") == 0, True)).alias("orphans"),
+                F.count(F.when((F.col("in_degree") > 0) & (F.col("out_degree") == 0), True)).alias("sinks"),
+                F.count(F.when((F.col("out_degree") > 0) | (F.col("in_degree") == 0), True)).alias("n")).first()
+            edge_counts = graph.edges.agg(
+                F.count(F.lit(1)).alias("edges"),
+                F.count(F.when(F.col("src") == F.col("dst"), True)).alias("self_links")).first()
+            pairs = graph.pairs.count()
     row = (counted["records"], counted["titled"], role_counts["pages"], pairs,
            edge_counts["edges"], edge_counts["self_links"], role_counts["orphans"],
            role_counts["sinks"], role_counts["n"])

@@ -46,10 +46,9 @@ def link_rank_with_sinks(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def _first_iteration(spark: SparkSession, tables_dir: str):
+    """Vertices, weighted edges, r_0 and N of the dump's graph, without iterating."""
     graph = g.build_link_graph(dump_records(spark, tables_dir))
-    vertices, wedges, listed, n = r.prepare_graph(graph)
-    initial = listed.select("title", F.lit(1.0 / n if n else 0.0).alias("rank"))
-    return vertices, wedges, initial, n
+    return r.prepare_graph(graph)
 
 
 def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:

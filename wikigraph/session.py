@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -95,3 +96,20 @@ def materialize(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+@contextmanager
+def persisted(*frames: DataFrame):
+    """Keep ``frames`` cached (memory, spilling to disk) for the duration of a block.
+
+    For inputs that several actions of one job reuse, such as the parsed
+    link table that every later step reads; a lost executor's blocks are
+    recomputed from lineage.
+    """
+    for df in frames:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield frames
+    finally:
+        for df in frames:
+            df.unpersist()
