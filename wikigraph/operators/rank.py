@@ -35,6 +35,11 @@ from wikigraph.session import materialize
 
 DAMPING = 0.85
 ITERATIONS = 8
+# Contributions are summed exactly in this fixed-point type (30 decimals, so
+# about 20 significant digits even for contributions of 1e-10), which makes
+# every sum independent of the order rows arrive in: pages whose true ranks
+# tie get identical ranks, and ties are then broken by title as intended.
+EXACT_SUM_TYPE = "decimal(38,30)"
 
 
 def _value(v: float | str) -> Column:
@@ -57,9 +62,9 @@ def rank_contributions(wedges: DataFrame, ranks: DataFrame, keys: Sequence[str]
 
 
 def inbound_rank(contributions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """(keys…, title, inbound): total contribution into every linked page."""
-    return (contributions.groupBy(*keys, F.col("dst").alias("title"))
-            .agg(F.sum("contribution").alias("inbound")))
+    """(keys…, title, inbound): total contribution into every linked page, summed exactly."""
+    total = F.sum(F.col("contribution").cast(EXACT_SUM_TYPE)).cast("double")
+    return contributions.groupBy(*keys, F.col("dst").alias("title")).agg(total.alias("inbound"))
 
 
 def attach_inbound(vertices: DataFrame, inbound: DataFrame, damping: float | str,

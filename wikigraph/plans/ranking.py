@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikigraph.operators import extract, graph as g, rank as r
-from wikigraph.operators.order import rank_order, top_k, with_positions
+from wikigraph.operators.order import rank_key, rank_order, top_k, with_positions
 from wikigraph.session import fresh_output_dir, materialize
 from wikigraph.sources.tables import dump_records
 from wikigraph.sources.writers import write_adjacency, write_page_count, write_rank_state
@@ -176,7 +176,7 @@ def rank_by_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
         dump_name=F.col("dump_name"))
         .where(F.col("title") != "").select("title", "dump_name").distinct())
     ranked = membership.join(final, "title")
-    best = F.min(F.struct((-F.col("rank")).alias("neg"), F.col("title").alias("t")))
+    best = F.min(F.struct((-rank_key("rank")).alias("neg"), F.col("title").alias("t")))
     return (ranked.groupBy("dump_name")
             .agg(F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("total_rank"),
                  best.alias("_best"))
