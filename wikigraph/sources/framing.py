@@ -22,9 +22,12 @@ is split.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wikigraph.session import materialize
+
 START_TAG = "<page>"
 END_TAG = "</page>"
 # Split a line before every start or end tag, keeping the tags in the pieces.
@@ -40,10 +43,27 @@ def _exclusive_sum(value: str, partition: list[str], order: list[str]) -> F.Colu
     return F.coalesce(F.sum(value).over(w), F.lit(0)).cast("bigint")
 
 
-def _block_prefix(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Per (file_name, block): the sum of ``value`` over all earlier blocks of the file."""
-    totals = df.groupBy("file_name", "block").agg(F.sum(value).alias("_total"))
-    return totals.select("file_name", "block", _exclusive_sum("_total", ["file_name"], ["block"]).alias(out))
+def _running_offsets(df: DataFrame, value: str, within: list[str], order: list[str], out: str,
+                     cache: bool = False) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all earlier rows of the same file.
+
+    One window pass per (file_name, block) gives both the running sum inside
+    the block and the block's total; the running sum over the few block
+    totals of a file is then joined back.  With ``cache`` the windowed rows
+    are kept (memory, spilling to disk) so the input is scanned and shuffled
+    once although two branches read it.
+    """
+    block = Window.partitionBy("file_name", "block")
+    staged = (df.withColumn("_inside", _exclusive_sum(value, ["file_name", "block"] + within, order))
+              .withColumn("_block_total", F.sum(value).over(block)))
+    if cache:
+        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    totals = staged.groupBy("file_name", "block").agg(F.max("_block_total").alias("_total"))
+    offsets = totals.select("file_name", "block",
+                            _exclusive_sum("_total", ["file_name"], ["block"]).alias("_before"))
+    return (staged.join(offsets, ["file_name", "block"])
+            .withColumn(out, (F.col("_before") + F.col("_inside")).cast("bigint"))
+            .drop("_inside", "_block_total", "_before"))
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
@@ -52,11 +72,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     ``raw`` holds (file_name, block, seq, line): ``block`` orders the splits
     of a file and ``seq`` the lines inside a split.
     """
-    raw = raw.withColumn("_one", F.lit(1))
-    offsets = _block_prefix(raw, "_one", "_before")
-    within = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("seq"))
-    return (raw.join(offsets, ["file_name", "block"])
-            .select("file_name", (F.col("_before") + within).cast("bigint").alias("line_no"), "line"))
+    numbered = _running_offsets(raw.withColumn("_one", F.lit(1).cast("bigint")), "_one", [], ["seq"], "_before")
+    return numbered.select("file_name", (F.col("_before") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -79,16 +96,14 @@ def frame_records(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
     ``lines`` holds (file_name, line_no, line) with 1-based line numbers.
     ``start_offset`` is the 0-based character offset of the record's
     ``<page>`` in the joined file.  ``block_lines`` bounds how many lines
-    one window task sees.
+    one window task sees.  The positioned lines stay cached for the
+    returned DataFrame (clear them with ``spark.catalog.clearCache()``); the
+    tag events, two per page, are checkpointed.
     """
     keyed = lines.select("file_name", "line_no", "line",
                          F.floor((F.col("line_no") - 1) / block_lines).cast("bigint").alias("block"),
                          (F.length("line") + 1).cast("bigint").alias("_span"))
-    block_chars = _block_prefix(keyed, "_span", "_block_off")
-    positioned = (keyed.join(block_chars, ["file_name", "block"])
-                  .withColumn("line_off", F.col("_block_off")
-                              + _exclusive_sum("_span", ["file_name", "block"], ["line_no"]))
-                  .drop("_block_off"))
+    positioned = _running_offsets(keyed, "_span", [], ["line_no"], "line_off", cache=True)
 
     # Tag events: pieces of tag-bearing lines, each starting at a tag.
     pieces = (positioned.where(F.instr("line", TAG_MARK) > 0)
@@ -102,10 +117,8 @@ def frame_records(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
                             .when(F.col("piece").startswith(END_TAG), F.lit(2)).alias("kind"))
               .where(F.col("kind").isNotNull())
               .withColumn("_end", (F.col("kind") == 2).cast("bigint")))
-    block_ends = _block_prefix(events, "_end", "_ends_before_block")
-    numbered = (events.join(block_ends, ["file_name", "block"])
-                .withColumn("ends_before", F.col("_ends_before_block")
-                            + _exclusive_sum("_end", ["file_name", "block"], ["line_no", "k"])))
+    events = materialize(events)
+    numbered = _running_offsets(events, "_end", [], ["line_no", "k"], "ends_before")
     start_key = F.when(F.col("kind") == 1, F.struct("off", "line_no"))
     end_key = F.when(F.col("kind") == 2, F.struct("off", "line_no"))
     records = (numbered.groupBy("file_name", "ends_before")
