@@ -72,8 +72,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     ``raw`` holds (file_name, block, seq, line): ``block`` orders the splits
     of a file and ``seq`` the lines inside a split.
     """
-    numbered = _running_offsets(raw.withColumn("_one", F.lit(1).cast("bigint")), "_one", [], ["seq"], "_before")
-    return numbered.select("file_name", (F.col("_before") + 1).cast("bigint").alias("line_no"), "line")
+    numbered = _running_offsets(raw.withColumn("_one", F.lit(1).cast("bigint")), "_one", [], ["seq"], "lines_before")
+    return numbered.select("file_name", (F.col("lines_before") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
