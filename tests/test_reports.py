@@ -73,3 +73,14 @@ def test_ranking_cut_rules(spark, tables):
     full = ranking.ranking_min_pages_cut(spark, tables).orderBy("position").limit(20).collect()
     assert [r.title for r in top] == [r.title for r in full]
     assert [r.rank for r in top] == pytest.approx([r.rank for r in full], abs=1e-15)
+
+
+def test_converged_ranks_equal_fixed_iterations(spark, tables):
+    converged = ranking.link_rank_until_converged(spark, tables).collect()
+    k = converged[0].iterations
+    assert 8 < k < 200 and all(r.iterations == k for r in converged)
+    fixed = {r.title: r.rank for r in ranking.link_rank(spark, tables, iterations=k).collect()}
+    assert {r.title: r.rank for r in converged} == pytest.approx(fixed, abs=1e-15)
+    previous = {r.title: r.rank for r in ranking.link_rank(spark, tables, iterations=k - 1).collect()}
+    n = extraction.count_pages(spark, tables).first().n
+    assert max(abs(fixed[t] - previous[t]) for t in fixed) < 1e-6 / n

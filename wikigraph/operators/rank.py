@@ -211,24 +211,28 @@ def rank_until_converged(graph: LinkGraph, tolerance: float = 1e-6, max_iteratio
     """Iterate until the largest rank change over all pages is below ``tolerance / N``.
 
     Returns the run holding only the last ranks and the iteration reached.
-    Each test is one aggregate over a join of two checkpointed rank tables.
+    The largest change is observed while each new rank table is
+    checkpointed, so the test costs no extra job.
     """
     vertices, wedges, initial, n = prepare_graph(graph)
     try:
         if n == 0:
             return RankRun(0, damping, vertices, _empty_ranks(vertices), []), 0
         run = RankRun(n, damping, vertices, initial)
-        previous = vertices.join(initial, "title", "left").select(
-            "title", F.coalesce("rank", F.lit(0.0)).alias("rank"))
+        unlinked = materialize(unlinked_vertices(vertices, wedges))
+        ranks = initial
         reached = 0
-        for step in iterate_ranks(vertices, wedges, initial, max_iterations, damping, run.teleport):
-            reached = step.iteration
-            change = (step.ranks.alias("a").join(previous.alias("b"), "title")
-                      .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("m"))
-                      .first()["m"])
-            run.steps = [step]
-            previous = step.ranks
-            if change is None or change < tolerance / n:
+        for i in range(1, max_iterations + 1):
+            nxt = rank_step(wedges, ranks, unlinked, damping, run.teleport)
+            before = ranks.select("title", F.col("rank").alias("_before"))
+            change = F.abs(F.col("rank") - F.coalesce(F.col("_before"), F.lit(0.0)))
+            observation = Observation(f"change_{i}")
+            compared = nxt.join(before, "title", "left").observe(observation, F.max(change).alias("m"))
+            ranks = materialize(compared.select("title", "rank"))
+            reached = i
+            run.steps = [RankStep(i, ranks)]
+            largest = observation.get.get("m")
+            if largest is None or largest < tolerance / n:
                 break
         return run, reached
     finally:
