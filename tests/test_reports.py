@@ -84,3 +84,15 @@ def test_converged_ranks_equal_fixed_iterations(spark, tables):
     previous = {r.title: r.rank for r in ranking.link_rank(spark, tables, iterations=k - 1).collect()}
     n = extraction.count_pages(spark, tables).first().n
     assert max(abs(fixed[t] - previous[t]) for t in fixed) < 1e-6 / n
+
+
+def test_rank_by_namespace_adds_up(spark, tables):
+    rows = ranking.rank_by_namespace(spark, tables).collect()
+    ranks = {r.title: r.rank for r in ranking.link_rank(spark, tables).collect()}
+    assert len(rows) == 19
+    assert sum(r.pages for r in rows) == len(ranks)
+    assert sum(r.total_rank for r in rows) == pytest.approx(sum(ranks.values()), rel=1e-12)
+    main = next(r for r in rows if r.ns_id == 0)
+    top = max(ranks.items(), key=lambda kv: (kv[1], [-ord(c) for c in kv[0]]))
+    if ":" not in top[0]:
+        assert main.top_title == top[0]

@@ -217,22 +217,28 @@ def dropped_link_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "reason string, spans bigint")
 
 
-def namespace_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records and distinct titles per namespace, judged by the title prefix.
+def assign_namespaces(titles: DataFrame, namespaces: DataFrame) -> DataFrame:
+    """Add ``ns_id`` to rows with a normalized ``title``.
 
-    The namespace table is fixed (one row per namespace of the wiki), so it
-    is broadcast.
+    A title belongs to the namespace whose prefix (spaces as ``_``) equals
+    its text before the first ``:``, else to namespace 0.  The namespace
+    table is fixed (one row per namespace of the wiki), so it is broadcast.
     """
+    prefixed = titles.withColumn(
+        "_prefix", F.when(F.instr("title", ":") > 0, F.substring_index("title", ":", 1)))
+    keyed = F.broadcast(namespaces.select(F.col("ns_id").alias("_ns"),
+                                          extract.wt.normalize_title(F.col("prefix")).alias("_prefix")))
+    return (prefixed.join(keyed, "_prefix", "left")
+            .withColumn("ns_id", F.coalesce("_ns", F.lit(0)))
+            .drop("_prefix", "_ns"))
+
+
+def namespace_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and distinct titles per namespace, judged by the title prefix."""
     titled = extract.titled_records(dump_records(spark, tables_dir))
     namespaces = read_table(spark, tables_dir, "wiki_namespaces")
-    prefixed = titled.select(
-        "record_id", "title",
-        F.when(F.instr("title", ":") > 0, F.substring_index("title", ":", 1)).alias("_prefix"))
-    keyed = F.broadcast(namespaces.select("ns_id", extract.wt.normalize_title(F.col("prefix")).alias("_prefix")))
-    assigned = (prefixed.join(keyed, "_prefix", "left")
-                .select("record_id", "title", F.coalesce("ns_id", F.lit(0)).alias("ns_id")))
-    counts = assigned.groupBy("ns_id").agg(F.count(F.lit(1)).alias("records"),
-                                          F.countDistinct("title").alias("titles"))
+    counts = assign_namespaces(titled, namespaces).groupBy("ns_id").agg(
+        F.count(F.lit(1)).alias("records"), F.countDistinct("title").alias("titles"))
     return (F.broadcast(namespaces.select("ns_id", "prefix")).join(counts, "ns_id", "left")
             .select("ns_id", "prefix",
                     F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from wikigraph.operators import extract, graph as g, rank as r
 from wikigraph.operators.order import rank_key, rank_order, top_k, with_positions
 from wikigraph.session import fresh_output_dir, materialize
-from wikigraph.sources.tables import dump_records
+from wikigraph.plans.extraction import assign_namespaces
+from wikigraph.sources.tables import dump_records, read_table
 from wikigraph.sources.writers import write_adjacency, write_page_count, write_rank_state
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -181,3 +182,20 @@ def rank_by_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("total_rank"),
                  best.alias("_best"))
             .select("dump_name", "pages", "total_rank", F.col("_best.t").alias("top_title")))
+
+
+def rank_by_namespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages, total final rank and top page of every namespace of the wiki.
+
+    Namespaces are judged by the title prefix as in ``namespace_record_counts``;
+    a namespace without pages has 0 pages, total 0.0 and no top title.
+    """
+    final = _run(spark, tables_dir).final
+    namespaces = read_table(spark, tables_dir, "wiki_namespaces")
+    best = F.min(F.struct((-rank_key("rank")).alias("neg"), F.col("title").alias("t")))
+    per_ns = (assign_namespaces(final, namespaces).groupBy("ns_id")
+              .agg(F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("total_rank"), best.alias("_best")))
+    return (F.broadcast(namespaces.select("ns_id", "prefix")).join(per_ns, "ns_id", "left")
+            .select("ns_id", "prefix", F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
+                    F.coalesce("total_rank", F.lit(0.0)).alias("total_rank"),
+                    F.col("_best.t").alias("top_title")))
