@@ -7,6 +7,7 @@ rows it wrote.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,14 @@ from wikigraph.sources.writers import adjacency_text, rank_state_text, reject_un
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> g.LinkGraph:
-    return g.build_link_graph(dump_records(spark, tables_dir))
+    """The dump's graph with its parsed link table cached.
+
+    The text checks, the adjacency and the ranking all read the parsed table;
+    a ranking releases the cache when it ends.
+    """
+    graph = g.build_link_graph(dump_records(spark, tables_dir))
+    graph.record_links.persist(StorageLevel.MEMORY_AND_DISK)
+    return graph
 
 
 def _out(spark: SparkSession, output_dir: str | None, job: str) -> str:
