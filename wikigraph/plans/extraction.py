@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikigraph.functions import wikitext as wt
 from wikigraph.operators import extract, graph as g
 from wikigraph.operators.order import top_k
 from wikigraph.session import fresh_output_dir, materialize, persisted
@@ -143,7 +144,7 @@ def duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles held by two or more records, with their record and dump counts."""
     records = dump_records(spark, tables_dir)
     titled = extract.distinct_records(
-        records, title=extract.wt.normalize_title(extract.wt.record_title("xml")),
+        records, title=wt.normalize_title(wt.record_title("xml")),
         dump_name=F.col("dump_name")).where(F.col("title") != "")
     return (titled.groupBy("title")
             .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("dump_name").alias("dumps"))
@@ -195,7 +196,6 @@ def dropped_link_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     a difference of array sizes per record, plus the edge count, so no span
     is exploded or shuffled.
     """
-    wt = extract.wt
     spans = extract.record_spans(dump_records(spark, tables_dir)).select(
         "record_id", "title", "spans",
         F.coalesce(wt.distinct_links(F.col("spans")), wt.empty_string_array()).alias("links"))
@@ -227,7 +227,7 @@ def assign_namespaces(titles: DataFrame, namespaces: DataFrame) -> DataFrame:
     prefixed = titles.withColumn(
         "_prefix", F.when(F.instr("title", ":") > 0, F.substring_index("title", ":", 1)))
     keyed = F.broadcast(namespaces.select(F.col("ns_id").alias("_ns"),
-                                          extract.wt.normalize_title(F.col("prefix")).alias("_prefix")))
+                                          wt.normalize_title(F.col("prefix")).alias("_prefix")))
     return (prefixed.join(keyed, "_prefix", "left")
             .withColumn("ns_id", F.coalesce("_ns", F.lit(0)))
             .drop("_prefix", "_ns"))
@@ -247,7 +247,6 @@ def namespace_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row health summary of an extraction, from one parse of the dump."""
-    wt = extract.wt
     parsed = extract.distinct_records(dump_records(spark, tables_dir),
                                       title=wt.normalize_title(wt.record_title("xml")),
                                       links=wt.record_links("xml"))

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikigraph.functions import wikitext as wt
 from wikigraph.operators import extract, graph as g, rank as r
 from wikigraph.operators.order import rank_key, rank_order, top_k, with_positions
 from wikigraph.session import fresh_output_dir, materialize
@@ -173,7 +174,7 @@ def rank_by_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = dump_records(spark, tables_dir)
     final = r.rank_graph(g.build_link_graph(records)).final
     membership = (extract.distinct_records(
-        records, title=extract.wt.normalize_title(extract.wt.record_title("xml")),
+        records, title=wt.normalize_title(wt.record_title("xml")),
         dump_name=F.col("dump_name"))
         .where(F.col("title") != "").select("title", "dump_name").distinct())
     ranked = membership.join(final, "title")
