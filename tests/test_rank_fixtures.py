@@ -124,3 +124,14 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark):
     plan = r.rank_step(wedges, initial, unlinked, 0.85, 0.15 / n)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+def test_cut_ranking_rules(spark):
+    from wikigraph.operators.order import cut_ranking
+    run = r.rank_graph(g.build_link_graph(dump(spark, SINK)))
+    assert cut_ranking(run.final, run.n, min_pages=7).count() == 0
+    assert [x.title for x in cut_ranking(run.final, run.n, limit=2).orderBy("position").collect()] == ["C", "A"]
+    above = cut_ranking(run.final, run.n, min_multiple=1.0).orderBy("position").collect()
+    assert [x.title for x in above] == ["C", "A"] and [x.position for x in above] == [1, 2]
+    example = r.rank_graph(g.build_link_graph(dump(spark, EXAMPLE)))
+    assert cut_ranking(example.final, example.n, min_pages=6).count() == 0

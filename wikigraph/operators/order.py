@@ -60,3 +60,20 @@ def top_k(df: DataFrame, k: int, order_by: Sequence[Column], position: str = "po
     """
     head = df.orderBy(*order_by).limit(k)
     return head.withColumn(position, F.row_number().over(Window.orderBy(*order_by)).cast("bigint"))
+
+
+def cut_ranking(ranks: DataFrame, n: int, min_pages: int = 0, min_multiple: float | None = None,
+                limit: int | None = None) -> DataFrame:
+    """Decide which rows of a ranking are reported, with their positions.
+
+    Nothing when fewer than ``min_pages`` pages are counted (``min_pages=6``
+    reports nothing for graphs of five counted pages or fewer); with ``min_multiple`` only
+    ranks of at least ``min_multiple / n``; with ``limit`` only the first
+    ``limit`` rows.  Returns (position, title, rank).
+    """
+    if n < min_pages:
+        return ranks.select(F.lit(0).cast("bigint").alias("position"), "title", "rank").limit(0)
+    kept = ranks if min_multiple is None else ranks.where(F.col("rank") >= F.lit(min_multiple / n))
+    if limit is not None:
+        return top_k(kept, limit, rank_order()).select("position", "title", "rank")
+    return with_positions(kept, rank_order()).select("position", "title", "rank")

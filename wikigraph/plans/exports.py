@@ -16,7 +16,7 @@ from wikigraph.operators import graph as g, rank as r
 from wikigraph.operators.order import rank_order, with_positions
 from wikigraph.session import fresh_output_dir, materialize
 from wikigraph.sources.tables import dump_records
-from wikigraph.sources.writers import adjacency_text, rank_state_text, reject_unsafe_text, write_lines
+from wikigraph.sources.writers import adjacency_text, rank_state_text, reject_unsafe_text, write_lines, write_ranking
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> g.LinkGraph:
@@ -132,8 +132,7 @@ def dump_to_rankings(spark: SparkSession, tables_dir: str, output_dir: str | Non
         if i > len(run.steps):
             continue
         ranked = materialize(with_positions(run.ranks(i), rank_order()))
-        write_lines(ranked.orderBy("position").select(ln.ranking_line(F.col("title"), F.col("rank")).alias("line")),
-                    f"{out}/ranking/iter-{i:02d}", single_file=True)
+        write_ranking(ranked, f"{out}/ranking/iter-{i:02d}", single_file=True)
         reports.append(ranked.select(F.lit(i).cast("int").alias("iteration"), "position", "title", "rank"))
     if not reports:
         return spark.createDataFrame([], "iteration int, position bigint, title string, rank double")

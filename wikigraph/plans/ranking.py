@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wikigraph.functions import wikitext as wt
 from wikigraph.operators import extract, graph as g, rank as r
-from wikigraph.operators.order import rank_key, rank_order, top_k, with_positions
+from wikigraph.operators.order import cut_ranking, rank_key, rank_order, with_positions
 from wikigraph.session import fresh_output_dir, materialize
 from wikigraph.plans.extraction import assign_namespaces
 from wikigraph.sources.tables import dump_records, read_table
@@ -140,14 +140,14 @@ def rank_change_first_to_last(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def top_ranked_pages(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k highest-ranked pages after the last iteration."""
-    return top_k(_run(spark, tables_dir).final, k, rank_order()).select("position", "title", "rank")
+    run = _run(spark, tables_dir)
+    return cut_ranking(run.final, run.n, limit=k)
 
 
 def ranking_min_pages_cut(spark: SparkSession, tables_dir: str, min_pages: int = 6) -> DataFrame:
     """The whole final ranking when at least ``min_pages`` pages are counted, else nothing."""
     run = _run(spark, tables_dir)
-    ranking = with_positions(run.final, rank_order()).select("position", "title", "rank")
-    return ranking if run.n >= min_pages else ranking.limit(0)
+    return cut_ranking(run.final, run.n, min_pages=min_pages)
 
 
 def ranking_above_multiple(spark: SparkSession, tables_dir: str, multiple: float = 5.0) -> DataFrame:
@@ -155,8 +155,7 @@ def ranking_above_multiple(spark: SparkSession, tables_dir: str, multiple: float
     run = _run(spark, tables_dir)
     if run.n == 0:
         return spark.createDataFrame([], "position bigint, title string, rank double")
-    kept = run.final.where(F.col("rank") >= F.lit(multiple / run.n))
-    return with_positions(kept, rank_order()).select("position", "title", "rank")
+    return cut_ranking(run.final, run.n, min_multiple=multiple)
 
 
 def approx_rank_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:

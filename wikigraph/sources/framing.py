@@ -22,18 +22,17 @@ is split.
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wikigraph.session import materialize
 
+# Record tags of a dump: a record runs from START_TAG to the next END_TAG.
 START_TAG = "<page>"
 END_TAG = "</page>"
-# Split a line before every start or end tag, keeping the tags in the pieces.
-TAG_SPLIT_PATTERN = r"(?=</page>)|(?=<page>)"
-# Lines holding either tag contain this text.
-TAG_MARK = "page>"
 
 _EARLIER = (Window.unboundedPreceding, -1)
 
@@ -90,7 +89,12 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(raw)
 
 
-def frame_records(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
+def _split_pattern(start_tag: str, end_tag: str) -> str:
+    return f"(?={re.escape(end_tag)})|(?={re.escape(start_tag)})"
+
+
+def frame_records(lines: DataFrame, block_lines: int = 65536, start_tag: str = START_TAG,
+                  end_tag: str = END_TAG) -> DataFrame:
     """(file_name, start_offset, xml) of every record of the files in ``lines``.
 
     ``lines`` holds (file_name, line_no, line) with 1-based line numbers.
@@ -106,15 +110,15 @@ def frame_records(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
     positioned = _running_offsets(keyed, "_span", [], ["line_no"], "line_off", cache=True)
 
     # Tag events: pieces of tag-bearing lines, each starting at a tag.
-    pieces = (positioned.where(F.instr("line", TAG_MARK) > 0)
+    pieces = (positioned.where((F.instr("line", start_tag) > 0) | (F.instr("line", end_tag) > 0))
               .select("file_name", "block", "line_no", "line_off",
-                      F.posexplode(F.split("line", TAG_SPLIT_PATTERN, -1)).alias("k", "piece")))
+                      F.posexplode(F.split("line", _split_pattern(start_tag, end_tag), -1)).alias("k", "piece")))
     pieces = pieces.withColumn("_len", F.length("piece").cast("bigint"))
     pieces = pieces.withColumn("off", F.col("line_off")
                                + _exclusive_sum("_len", ["file_name", "block", "line_no"], ["k"]))
     events = (pieces.select("file_name", "block", "line_no", "k", "off",
-                            F.when(F.col("piece").startswith(START_TAG), F.lit(1))
-                            .when(F.col("piece").startswith(END_TAG), F.lit(2)).alias("kind"))
+                            F.when(F.col("piece").startswith(start_tag), F.lit(1))
+                            .when(F.col("piece").startswith(end_tag), F.lit(2)).alias("kind"))
               .where(F.col("kind").isNotNull())
               .withColumn("_end", (F.col("kind") == 2).cast("bigint")))
     events = materialize(events)
@@ -125,7 +129,7 @@ def frame_records(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
                .agg(F.min(start_key).alias("s"), F.max(end_key).alias("e"))
                .where(F.col("s").isNotNull() & F.col("e").isNotNull())
                .select("file_name", F.col("s.off").alias("start_offset"),
-                       (F.col("e.off") + len(END_TAG)).alias("end_offset"),
+                       (F.col("e.off") + len(end_tag)).alias("end_offset"),
                        F.col("s.line_no").alias("first_line"), F.col("e.line_no").alias("last_line")))
 
     # Cut each record's text out of the lines it spans.
@@ -146,6 +150,11 @@ def frame_dump_text(dump_text: DataFrame, block_lines: int = 65536) -> DataFrame
     return frame_records(dump_text.select("file_name", "line_no", "line"), block_lines)
 
 
-def read_records(spark: SparkSession, path: str, block_lines: int = 65536) -> DataFrame:
-    """Frame the records of dump files under ``path`` (plain, ``.gz`` or ``.bz2``)."""
-    return frame_records(read_dump_lines(spark, path), block_lines)
+def read_records(spark: SparkSession, path: str, start_tag: str = START_TAG, end_tag: str = END_TAG,
+                 block_lines: int = 65536) -> DataFrame:
+    """Frame the records of dump files under ``path`` (plain, ``.gz`` or ``.bz2``).
+
+    A record runs from ``start_tag`` to the first ``end_tag`` after it, both
+    included; neither tag may hold a newline.
+    """
+    return frame_records(read_dump_lines(spark, path), block_lines, start_tag, end_tag)

@@ -85,3 +85,14 @@ def write_rank_state(ranks: DataFrame, adjacency: DataFrame, path: str, mode: st
     """Rank-state sink: ``title TAB rank TAB link…`` per ranked page."""
     reject_unsafe_text(ranks, ["title"])
     write_lines(rank_state_text(ranks, adjacency), path, mode=mode)
+
+
+def write_ranking(ranking: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
+    """Ranking sink: ``title TAB rank`` lines in ``position`` order.
+
+    ``ranking`` holds (position, title, rank); the part files, in name
+    order, hold the lines in position order.
+    """
+    reject_unsafe_text(ranking, ["title"])
+    lines = ranking.orderBy("position").select(ln.ranking_line(F.col("title"), F.col("rank")).alias("line"))
+    write_lines(lines, path, mode=mode, single_file=single_file)
