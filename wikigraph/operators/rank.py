@@ -23,6 +23,7 @@ vertex table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -121,7 +122,7 @@ def iterate_ranks(vertices: DataFrame, wedges: DataFrame, initial: DataFrame, it
     unlinked = materialize(unlinked_vertices(vertices, wedges, keys))
     ranks = initial
     for i in range(1, iterations + 1):
-        observation = Observation(f"links_{i}") if count_links else None
+        observation = Observation(f"links_{i}_{uuid.uuid4().hex[:8]}") if count_links else None
         ranks = materialize(rank_step(wedges, ranks, unlinked, damping, teleport, keys,
                                       observation=observation))
         links = int(observation.get.get("links", 0)) if observation is not None else None
@@ -226,7 +227,7 @@ def rank_until_converged(graph: LinkGraph, tolerance: float = 1e-6, max_iteratio
             nxt = rank_step(wedges, ranks, unlinked, damping, run.teleport)
             before = ranks.select("title", F.col("rank").alias("_before"))
             change = F.abs(F.col("rank") - F.coalesce(F.col("_before"), F.lit(0.0)))
-            observation = Observation(f"change_{i}")
+            observation = Observation(f"change_{i}_{uuid.uuid4().hex[:8]}")
             compared = nxt.join(before, "title", "left").observe(observation, F.max(change).alias("m"))
             ranks = materialize(compared.select("title", "rank"))
             reached = i
