@@ -10,10 +10,12 @@ on and nothing is normalized, so ranks need not sum to 1.
 
 Plan per iteration: the edges (with the out-degree attached once, outside
 the loop, and persisted) join the current ranks on the source; the
-contributions are summed per target with a partial aggregation; the sums
-are left-joined onto the persisted vertices.  Each new rank table is
-checkpointed, so the plan does not grow with the iteration count and a lost
-executor never recomputes earlier iterations.
+contributions are summed per target with a partial aggregation; pages no
+edge points to get the teleport term alone and are unioned in.  The only
+shuffle is the partial sums per target: the edges stay partitioned by
+source and each checkpointed rank table keeps its partitioning by title.
+Each new rank table is checkpointed, so the plan does not grow with the
+iteration count and a lost executor never recomputes earlier iterations.
 
 ``keys`` lets one call rank several independent graphs at once (one per
 run of a saved-run table, say): every join and aggregation then also runs
@@ -31,7 +33,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wikigraph.operators.graph import LinkGraph
+from wikigraph.operators.graph import LinkGraph, listed_pages
 from wikigraph.session import materialize
 
 DAMPING = 0.85
@@ -117,9 +119,14 @@ class RankStep:
 
 def iterate_ranks(vertices: DataFrame, wedges: DataFrame, initial: DataFrame, iterations: int,
                   damping: float | str, teleport: float | str, keys: Sequence[str] = (),
-                  count_links: bool = False) -> Iterator[RankStep]:
-    """Yield the checkpointed ranks after each of ``iterations`` updates."""
-    unlinked = materialize(unlinked_vertices(vertices, wedges, keys))
+                  count_links: bool = False, unlinked: DataFrame | None = None) -> Iterator[RankStep]:
+    """Yield the checkpointed ranks after each of ``iterations`` updates.
+
+    ``unlinked`` (the vertices no edge points to) is derived from the
+    vertices and edges unless given.
+    """
+    if unlinked is None:
+        unlinked = materialize(unlinked_vertices(vertices, wedges, keys))
     ranks = initial
     for i in range(1, iterations + 1):
         observation = Observation(f"links_{i}_{uuid.uuid4().hex[:8]}") if count_links else None
@@ -158,21 +165,27 @@ def _empty_ranks(vertices: DataFrame) -> DataFrame:
 
 
 def prepare_graph(graph: LinkGraph, include_sinks: bool = False):
-    """Inputs of a ranking: vertices, weighted edges, initial ranks and N.
+    """Inputs of a ranking: page roles, weighted edges, initial ranks and N.
 
     The parsed link table and the edges are cached first, so the dump is
-    parsed once however many actions follow; the vertices and the initial
-    ranks are checkpointed and N is counted from the checkpoint.  The
-    caller releases the caches with ``release``.
+    parsed once however many actions follow.  The per-page roles (title,
+    out_degree, in_degree) are checkpointed once; the vertices, the listed
+    pages, N and the unlinked pages (in-degree 0) are all read from that
+    checkpoint.  The caller releases the caches with ``release``.
     """
     graph.record_links.persist(StorageLevel.MEMORY_AND_DISK)
     graph.edges.persist(StorageLevel.MEMORY_AND_DISK)
-    vertices = materialize(graph.vertices.select("title"))
+    roles = materialize(graph.roles)
     wedges = weighted_edges(graph.edges).persist(StorageLevel.MEMORY_AND_DISK)
-    listed = materialize(graph.listed(include_sinks))
+    listed = listed_pages(roles, include_sinks)
     n = listed.count()
     initial = listed.select("title", F.lit(1.0 / n if n else 0.0).alias("rank"))
-    return vertices, wedges, initial, n
+    return roles, wedges, initial, n
+
+
+def unlinked_pages(roles: DataFrame) -> DataFrame:
+    """Pages of a roles table that no edge points to."""
+    return roles.where(F.col("in_degree") == 0).select("title")
 
 
 def release(graph: LinkGraph, wedges: DataFrame) -> None:
@@ -198,7 +211,7 @@ def rank_graph(graph: LinkGraph, iterations: int = ITERATIONS, damping: float =
             return RankRun(0, damping, vertices, _empty_ranks(vertices), [])
         run = RankRun(n, damping, vertices, initial)
         for step in iterate_ranks(vertices, wedges, initial, iterations, damping, run.teleport,
-                                  count_links=count_links):
+                                  count_links=count_links, unlinked=unlinked_pages(vertices)):
             run.steps.append(step)
             if on_step is not None:
                 on_step(step)
@@ -220,7 +233,7 @@ def rank_until_converged(graph: LinkGraph, tolerance: float = 1e-6, max_iteratio
         if n == 0:
             return RankRun(0, damping, vertices, _empty_ranks(vertices), []), 0
         run = RankRun(n, damping, vertices, initial)
-        unlinked = materialize(unlinked_vertices(vertices, wedges))
+        unlinked = unlinked_pages(vertices)
         ranks = initial
         reached = 0
         for i in range(1, max_iterations + 1):
