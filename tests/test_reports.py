@@ -96,3 +96,30 @@ def test_rank_by_namespace_adds_up(spark, tables):
     top = max(ranks.items(), key=lambda kv: (kv[1], [-ord(c) for c in kv[0]]))
     if ":" not in top[0]:
         assert main.top_title == top[0]
+
+
+def test_ingest_is_idempotent(spark, tables):
+    import tempfile
+    from wikigraph.plans import quality
+    path = tempfile.mkdtemp(prefix="wikigraph-ingest-") + "/pages"
+    first = quality.ingest_dump_records(spark, tables, table_path=path).count()
+    again = quality.ingest_dump_records(spark, tables, table_path=path).count()
+    stored = spark.read.parquet(path)
+    assert first == again == stored.select("record_id").distinct().count() == stored.count()
+    assert "dump_date=" in "".join(__import__("os").listdir(path))
+
+
+def test_snapshot_reapplying_a_dump_changes_nothing(spark, tables):
+    import tempfile
+    from wikigraph.sources.tables import dump_records
+    folder = tempfile.mkdtemp(prefix="wikigraph-snapshot-")
+    records = dump_records(spark, tables)
+    once = sorted(tuple(r) for r in snapshot.upsert_snapshot(spark, folder, records, 0).collect())
+    twice = sorted(tuple(r) for r in snapshot.upsert_snapshot(spark, folder, records, 1).collect())
+    assert once == twice
+    incremental = records.where("dump_name LIKE '%-incr-%'")
+    full = records.where("dump_name NOT LIKE '%-incr-%'")
+    other = tempfile.mkdtemp(prefix="wikigraph-snapshot-")
+    snapshot.upsert_snapshot(spark, other, incremental, 0)
+    reordered = sorted(tuple(r) for r in snapshot.upsert_snapshot(spark, other, full, 1).collect())
+    assert reordered == once
