@@ -84,7 +84,7 @@ class ChunkMemo:
     """
 
     def __init__(self, encode_batch: Callable[[list[str]], list[list[int]]], at_punctuation: bool = False,
-                 max_chunks: int = 600_000, max_chars: int = 48):
+                 max_chunks: int = 500_000, max_chars: int = 48):
         self.encode_batch, self.at_punctuation = encode_batch, at_punctuation
         self.max_chunks, self.max_chars = max_chunks, max_chars
         self.memo: dict[str, bytes] = {}
@@ -108,7 +108,7 @@ class ChunkMemo:
         return ids, reached[np.concatenate([[0], np.cumsum(counts)])]
 
 
-def text_groups(texts: pa.Array, max_bytes: int = 6_000_000) -> Iterator[pa.Array]:
+def text_groups(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[pa.Array]:
     """Consecutive slices of about ``max_bytes`` each; a longer text stands alone.  Nulls become empty texts."""
     texts = texts.cast(pa.string()).fill_null("")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)

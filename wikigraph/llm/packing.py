@@ -10,6 +10,7 @@ equal length belong to one bucket, from which a trainer draws its batches.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,17 @@ SEQUENCE_TOKENS = 1024
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
+@lru_cache(maxsize=1)
+def tokenizer_memo(model: str) -> ChunkMemo:
+    """The tokenizer of a model file's text; a worker process keeps it, and what it has coded, for its next tasks."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(model)
+    tokenizer.encode_special_tokens = True
+    return ChunkMemo(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
+                     at_punctuation=True)
+
+
 def piece_lengths(n_tokens: int, longest: int) -> list[int]:
     """Lengths that add up to ``n_tokens``: repeats of ``longest``, then falling powers of two."""
     whole, rest = divmod(n_tokens, longest)
@@ -45,12 +57,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0,
         raise ValueError("the longest sequence must be a power of two")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(model)
-        tokenizer.encode_special_tokens = True
-        memo = ChunkMemo(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
-                         at_punctuation=True)
+        memo = tokenizer_memo(model)
         for batch in batches:
             doc_ids, at = batch.column(0), 0
             for texts in text_groups(batch.column(1)):

@@ -12,6 +12,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -168,6 +169,12 @@ class PieceCodec:
                                            pa.py_buffer(data))
 
 
+@lru_cache(maxsize=1)
+def piece_codec(data: bytes) -> PieceCodec:
+    """The codec of a model file's bytes; a worker process keeps it, and what it has coded, for its next tasks."""
+    return PieceCodec(data)
+
+
 def with_pieces(docs: DataFrame, model_path: str, column: str = "pieces") -> DataFrame:
     """``docs`` with a struct ``column``: the ``ids`` of ``text``, and the text ``decoded`` from them again.
 
@@ -176,18 +183,15 @@ def with_pieces(docs: DataFrame, model_path: str, column: str = "pieces") -> Dat
     """
     with open(model_path, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    codecs: list[PieceCodec] = []
 
     @F.arrow_udf(CODED)
     def coded(texts: pa.Array) -> pa.Array:
-        if not codecs:
-            codecs.append(PieceCodec(shared.value))
-        parts = []
+        codec, parts = piece_codec(shared.value), []
         for group in text_groups(texts):
-            ids, bounds = codecs[0].encode(group)
+            ids, bounds = codec.encode(group)
             parts.append(pa.StructArray.from_arrays(
                 [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32))),
-                 codecs[0].decode(ids, bounds)], names=["ids", "decoded"]))
+                 codec.decode(ids, bounds)], names=["ids", "decoded"]))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
             [("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
 
