@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikigraph.llm import language, packing, pieces, repetition, url_filter, warc
+from wikigraph.llm import jaccard, language, lines, packing, pieces, repetition, url_filter, warc
 from wikigraph.session import fresh_output_dir
 from wikigraph.sources.tables import read_table
 
@@ -30,6 +30,12 @@ def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         "repetition.longest_repeat")
 
 
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that the corpus repeats, small edits included."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.without_repeated_lines(docs)
+
+
 def held_out() -> Column:
     """True for the quarter of the documents that no language model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -72,6 +78,11 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
                         (F.coalesce("text", F.lit("")) == F.col("pieces.decoded")).alias("round_trip"))
 
 
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document's set of four-word runs, and the group of documents that overlap strongly."""
+    return jaccard.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document cut into sequences of power-of-two lengths, with a checksum of each one's ids."""
     docs = read_table(spark, tables_dir, "documents")
