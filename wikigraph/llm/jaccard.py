@@ -4,7 +4,7 @@ The runs of a document are hashed into groups.  If two documents are alike
 enough, their sets differ in few runs, fewer than there are groups, so at least
 one group is the same in both.  Documents that share such a group meet.
 
-The counts of runs in 64 groups are a document's point.  The sum of the smaller
+The counts of runs in 64 groups are a document's point, and in 1,024 groups a finer one.  The sum of the smaller
 coordinates of two points bounds their overlap from above, which rules out
 most pairs that meet.  The sets of the rest are compared in full.
 
@@ -28,8 +28,8 @@ from wikigraph.session import materialize
 
 PERCENT = 85
 WORDS = 4
-#: Coordinates of a document's point.
-POINT = 64
+#: Coordinates of a document's coarse and fine point.
+POINT, FINE_POINT = 64, 1024
 #: Each class of set sizes ends at half as many again as the one before.
 CLASS_RATIO = 1.5
 #: A coordinate stops here; larger documents are compared without the bound.
@@ -66,7 +66,8 @@ def run_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarra
         inside = there < last[starts]
         runs = mixed(runs * np.uint64(3) + np.where(inside, word[np.minimum(there, len(word) - 1)], np.uint64(i)))
     of = text_of[starts]
-    order = np.lexsort((runs, of))
+    order = np.argsort(runs)
+    order = order[np.argsort(of[order].astype(np.uint16 if len(texts) <= 65_536 else np.int64), kind="stable")]
     runs, of = runs[order], of[order]
     new = np.r_[True, (runs[1:] != runs[:-1]) | (of[1:] != of[:-1])] if len(runs) else np.zeros(0, bool)
     return runs[new], np.searchsorted(of[new], np.arange(len(texts) + 1))
@@ -117,12 +118,12 @@ def group_keys(runs: np.ndarray, bounds: np.ndarray, percent: int) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(key[order].view(np.int64)))
 
 
-def points(runs: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    """Counts of every text's runs in ``POINT`` groups."""
+def points(runs: np.ndarray, bounds: np.ndarray, size: int = POINT) -> pa.ListArray:
+    """Counts of every text's runs in ``size`` groups."""
     n_texts = len(bounds) - 1
     of = np.repeat(np.arange(n_texts), np.diff(bounds))
-    counts = np.bincount(of * POINT + (runs % np.uint64(POINT)).astype(np.int64), minlength=n_texts * POINT)
-    return pa.ListArray.from_arrays(pa.array(np.arange(n_texts + 1, dtype=np.int32) * POINT),
+    counts = np.bincount(of * size + (runs % np.uint64(size)).astype(np.int64), minlength=n_texts * size)
+    return pa.ListArray.from_arrays(pa.array(np.arange(n_texts + 1, dtype=np.int32) * size),
                                     pa.array(np.minimum(counts, MOST).astype(np.int16)))
 
 
@@ -143,23 +144,25 @@ def signature(runs: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
     return [pa.array(np.diff(bounds)), *[pa.array(sums(mixed(runs + np.uint64(s)).view(np.int64), bounds)) for s in (1, 2)]]
 
 
-def may_overlap(a: str, b: str, percent: int) -> Column:
+def may_overlap(a: str, b: str, percent: int, point: str = "point") -> Column:
     """Whether the sizes and points of two sets leave room for enough common runs."""
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    least = F.aggregate(F.zip_with(f"{a}.point", f"{b}.point", lambda x, y: F.least(x, y).cast("int")), F.lit(0), lambda s, x: s + x)
+    least = F.aggregate(F.zip_with(f"{a}.{point}", f"{b}.{point}", lambda x, y: F.least(x, y).cast("int")), F.lit(0),
+                        lambda s, x: s + x)
     return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (
         (F.greatest(n_a, n_b) > MOST) | ((100 + percent) * least >= percent * (n_a + n_b)))
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets overlap enough: first by their points, then run by run."""
-    light = sets.select("doc_id", "n", "point")
-    near = pairs.join(light.alias("x"), F.col("a") == F.col("x.doc_id")).join(
-        light.alias("y"), F.col("b") == F.col("y.doc_id")).where(may_overlap("x", "y", percent)).select("a", "b")
-    runs = sets.select("doc_id", "n", "runs")
-    full = near.join(runs.alias("x"), F.col("a") == F.col("x.doc_id")).join(runs.alias("y"), F.col("b") == F.col("y.doc_id"))
+    """Those of ``pairs`` (``a``, ``b``) whose sets overlap enough: by coarse points, by fine points, then run by run."""
     common = F.size(F.array_intersect("x.runs", "y.runs"))
-    return full.where(100 * common >= percent * (F.col("x.n") + F.col("y.n") - common)).select("a", "b")
+    enough = 100 * common >= percent * (F.col("x.n") + F.col("y.n") - common)
+    for column, test in (("point", may_overlap("x", "y", percent)), ("fine", may_overlap("x", "y", percent, "fine")),
+                         ("runs", enough)):
+        side = sets.select("doc_id", "n", column)
+        pairs = pairs.join(side.alias("x"), F.col("a") == F.col("x.doc_id")).join(
+            side.alias("y"), F.col("b") == F.col("y.doc_id")).where(test).select("a", "b")
+    return pairs
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -184,8 +187,8 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared = materialize(distinct.select("doc_id", F.explode(keyed("text").getField("keys")).alias("key")).select(
         "doc_id", "key", F.min("doc_id").over(met).alias("low"), F.max("doc_id").over(met).alias("high")).where(
         "low != high").select("doc_id", "key"))
-    listed = over_texts("struct<n: long, point: array<smallint>, runs: array<bigint>>", lambda runs, bounds: [
-        pa.array(np.diff(bounds)), points(runs, bounds),
+    listed = over_texts("struct<n: long, point: array<smallint>, fine: array<smallint>, runs: array<bigint>>", lambda runs, bounds: [
+        pa.array(np.diff(bounds)), points(runs, bounds), points(runs, bounds, FINE_POINT),
         pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(runs.view(np.int64)))])
     sets = materialize(distinct.join(if_small(shared.select("doc_id").distinct()), "doc_id", "left_semi").select(
         "doc_id", listed("text").alias("s")).select("doc_id", "s.*"))

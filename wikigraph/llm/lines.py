@@ -27,7 +27,7 @@ MIN_CHARS = 20
 #: A class is repeated text once it stands in so many places.
 MIN_PLACES = 4
 #: Letters that are counted; an edit changes at most two of the counts by one.
-COUNTED = "eanitors"
+COUNTED = "eanitorshdlcufgm"
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -64,16 +64,16 @@ def segment_keys(edits: int) -> list[Column]:
 
 
 def letter_counts(line: Column) -> Column:
-    """Counts of eight letters, a byte of a number for each; a count over 127 stays there."""
-    counts = [F.least(F.lit(127), F.length(line) - F.length(F.replace(line, F.lit(c)))).cast("long") for c in COUNTED]
-    return reduce(lambda packed, c: F.shiftleft(packed, 8) + c, counts)
+    """Counts of sixteen letters, the last four binary digits of each packed into one number."""
+    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c)))).bitwiseAND(F.lit(15)).cast("long") for c in COUNTED]
+    return reduce(lambda packed, c: F.shiftleft(packed, 4).bitwiseOR(c), counts)
 
 
 def letters_apart(a: Column, b: Column) -> Column:
-    """Sum of the differences between two packed letter counts."""
-    return reduce(lambda x, y: x + y, [F.abs(
-        F.shiftright(a, 8 * k).bitwiseAND(F.lit(127)) - F.shiftright(b, 8 * k).bitwiseAND(F.lit(127)))
-        for k in range(len(COUNTED))])
+    """The least that the sum of differences between two packed letter counts can be."""
+    apart = [F.abs(F.shiftright(a, 4 * k).bitwiseAND(F.lit(15)) - F.shiftright(b, 4 * k).bitwiseAND(F.lit(15)))
+             for k in range(len(COUNTED))]
+    return reduce(lambda x, y: x + y, [F.least(d, 16 - d) for d in apart])
 
 
 def alike_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
