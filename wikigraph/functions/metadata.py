@@ -54,7 +54,7 @@ def page_metadata(xml: Column) -> dict[str, Column]:
         "page_id": element(head, "id").try_cast("bigint"),
         "redirect_title": F.when(xml.rlike(REDIRECT_PATTERN), redirect),
         "revisions": F.regexp_count(xml, F.lit(REVISION_TAG_PATTERN)).cast("int"),
-        "rev_id": element(rev, "id").try_cast("bigint"),
+        "rev_id": element(F.substring_index(rev, "<contributor", 1), "id").try_cast("bigint"),
         "rev_timestamp": parse_timestamp(element(rev, "timestamp")),
         "contributor": contributor,
         "minor": F.when(rev.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(rev.rlike(MINOR_PATTERN), F.lit(False))),

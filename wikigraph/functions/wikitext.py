@@ -122,8 +122,8 @@ def record_links(xml: Column | str) -> Column:
 
 
 def has_tab_or_newline(value: Column) -> Column:
-    return F.coalesce(value.rlike("[\t\n\r]"), F.lit(False))
+    return F.coalesce(value.rlike("[\t\n]"), F.lit(False))
 
 
 def array_has_tab_or_newline(values: Column) -> Column:
-    return F.coalesce(F.exists(values, lambda v: v.rlike("[\t\n\r]")), F.lit(False))
+    return F.coalesce(F.exists(values, lambda v: v.rlike("[\t\n]")), F.lit(False))

@@ -16,22 +16,9 @@ from pyspark.sql import functions as F
 from wikigraph.session import materialize
 
 
-# Ranks are compared at 13 significant digits when ordering: ranks that agree
-# that far are ties, broken by title.  Floating-point rounding moves equal
-# ranks apart by a few units in the last place (about 1e-16 relative), far
-# below this quantum, so such ties still order by title.
-RANK_ORDER_FORMAT = "%.12e"
-
-
-def rank_key(rank: Column | str) -> Column:
-    """The rank as compared for ordering (13 significant digits)."""
-    rank = F.col(rank) if isinstance(rank, str) else rank
-    return F.format_string(RANK_ORDER_FORMAT, rank).cast("double")
-
-
 def rank_order(rank: str = "rank", title: str = "title") -> list[Column]:
-    """Highest rank first, ties (to 13 significant digits) broken by title in code point order."""
-    return [rank_key(rank).desc(), F.col(title).asc()]
+    """Highest rank first, equal ranks by title in code point order."""
+    return [F.col(rank).desc(), F.col(title).asc()]
 
 
 def with_positions(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str] = (),

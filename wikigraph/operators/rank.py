@@ -11,9 +11,9 @@ on and nothing is normalized, so ranks need not sum to 1.
 Plan per iteration: the edges (with the out-degree attached once, outside
 the loop, and persisted) join the current ranks on the source; the
 contributions are summed per target with a partial aggregation; pages no
-edge points to get the teleport term alone and are unioned in.  The only
-shuffle is the partial sums per target: the edges stay partitioned by
-source and each checkpointed rank table keeps its partitioning by title.
+edge points to get the teleport term alone and are unioned in.  Two things
+are shuffled: the partial sums per target, and the small rank table before it
+joins the edges, which stay partitioned by source.
 Each new rank table is checkpointed, so the plan does not grow with the
 iteration count and a lost executor never recomputes earlier iterations.
 

@@ -200,7 +200,7 @@ def dropped_link_census(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_id", "title", "spans",
         F.coalesce(wt.distinct_links(F.col("spans")), wt.empty_string_array()).alias("links"))
     with persisted(spans):
-        t = spans.agg(*[F.coalesce(F.sum(F.coalesce(F.size(c), F.lit(0))), F.lit(0)).cast("bigint").alias(name)
+        t = spans.agg(*[F.coalesce(F.sum(F.size(F.coalesce(c, wt.empty_string_array()))), F.lit(0)).cast("bigint").alias(name)
                         for name, c in (("all_spans", F.col("spans")),
                                         ("article", wt.article_spans(F.col("spans"))),
                                         ("nonblank", wt.clean_targets(F.col("spans"))),
@@ -239,7 +239,7 @@ def namespace_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     namespaces = read_table(spark, tables_dir, "wiki_namespaces")
     counts = assign_namespaces(titled, namespaces).groupBy("ns_id").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("title").alias("titles"))
-    return (F.broadcast(namespaces.select("ns_id", "prefix")).join(counts, "ns_id", "left")
+    return (namespaces.select("ns_id", "prefix").join(counts, "ns_id", "left")
             .select("ns_id", "prefix",
                     F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
                     F.coalesce("titles", F.lit(0)).cast("bigint").alias("titles")))

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from wikigraph.functions import metadata as md, wikitext as wt
-from wikigraph.session import fresh_output_dir
+from wikigraph.session import fresh_output_dir, path_exists
 from wikigraph.sources.tables import dump_records
 
 COPY_COLUMNS = ("dump_name", "byte_offset", "fetched_at")
@@ -48,7 +47,7 @@ QUARANTINE_REASONS = ("null_xml", "truncated", "untitled", "merged_pages", "no_b
 
 
 def quarantine_reason(xml) -> F.Column:
-    trimmed = F.regexp_replace(xml, r"\s+$", "")
+    trimmed = F.rtrim(xml, F.lit(" \t\n\x0b\f\r"))
     return (F.when(xml.isNull(), "null_xml")
             .when(~trimmed.endswith("</page>"), "truncated")
             .when(wt.record_title(xml) == "", "untitled")
@@ -88,10 +87,7 @@ def ingest_into(spark: SparkSession, pages: DataFrame, table_path: str) -> None:
     Records already stored (by record_id) are skipped, so rerunning a load
     or re-delivering a record adds no row.
     """
-    try:
-        existing = spark.read.parquet(table_path).select("record_id")
-    except AnalysisException:
-        existing = None
+    existing = spark.read.parquet(table_path).select("record_id") if path_exists(spark, table_path) else None
     new = pages if existing is None else pages.join(existing, "record_id", "left_anti")
     new.write.mode("append").partitionBy("dump_date").parquet(table_path)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wikigraph.functions import wikitext as wt
 from wikigraph.operators import extract, graph as g, rank as r
-from wikigraph.operators.order import cut_ranking, rank_key, rank_order, with_positions
+from wikigraph.operators.order import cut_ranking, rank_order, with_positions
 from wikigraph.session import fresh_output_dir, materialize
 from wikigraph.plans.extraction import assign_namespaces
 from wikigraph.sources.tables import dump_records, read_table
@@ -177,7 +177,7 @@ def rank_by_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
         dump_name=F.col("dump_name"))
         .where(F.col("title") != "").select("title", "dump_name").distinct())
     ranked = membership.join(final, "title")
-    best = F.min(F.struct((-rank_key("rank")).alias("neg"), F.col("title").alias("t")))
+    best = F.min(F.struct((-F.col("rank")).alias("neg"), F.col("title").alias("t")))
     return (ranked.groupBy("dump_name")
             .agg(F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("total_rank"),
                  best.alias("_best"))
@@ -192,10 +192,10 @@ def rank_by_namespace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     final = _run(spark, tables_dir).final
     namespaces = read_table(spark, tables_dir, "wiki_namespaces")
-    best = F.min(F.struct((-rank_key("rank")).alias("neg"), F.col("title").alias("t")))
+    best = F.min(F.struct((-F.col("rank")).alias("neg"), F.col("title").alias("t")))
     per_ns = (assign_namespaces(final, namespaces).groupBy("ns_id")
               .agg(F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("total_rank"), best.alias("_best")))
-    return (F.broadcast(namespaces.select("ns_id", "prefix")).join(per_ns, "ns_id", "left")
+    return (namespaces.select("ns_id", "prefix").join(per_ns, "ns_id", "left")
             .select("ns_id", "prefix", F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
                     F.coalesce("total_rank", F.lit(0.0)).alias("total_rank"),
                     F.col("_best.t").alias("top_title")))

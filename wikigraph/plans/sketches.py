@@ -39,7 +39,7 @@ def heavy_hitters(values: DataFrame, column: str, share: float, support: float)
     """
     total = values.count()
     if total == 0:
-        return values.select(F.col(column).alias("target"), F.lit(0).cast("bigint").alias("links")).limit(0)
+        return values.select(column, F.lit(0).cast("bigint").alias("links")).limit(0)
     candidates = values.stat.freqItems([column], support).first()[0]
     spark = values.sparkSession
     cand = spark.createDataFrame([(c,) for c in candidates if c is not None], f"{column} string")

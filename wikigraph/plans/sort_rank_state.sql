@@ -9,4 +9,4 @@ state AS (
   FROM parsed p JOIN run_log l ON l.run_id = p.run_id AND l.iterations_done = p.iteration
   WHERE p.title <> '' AND p.rank IS NOT NULL GROUP BY p.run_id, p.title
 )
-SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY CAST(printf('%.12e', rank) AS DOUBLE) DESC, title) AS position, title, rank FROM state
+SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY rank DESC, title) AS position, title, rank FROM state

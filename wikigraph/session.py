@@ -79,6 +79,12 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/outputs"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever file system the path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def fresh_output_dir(spark: SparkSession, job: str) -> str:
     """A new, unused output folder for one run of ``job``."""
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
