@@ -4,8 +4,8 @@ Addresses that a rule decides also teach two character models, one of accepted
 and one of rejected addresses.  Both are Markov models of variable order: the
 estimate after a long context leans on the one after a shorter context where
 the long one was rare.  The difference of the two log-likelihoods, divided by
-the length, is the score.  Its threshold comes from accepted addresses that
-the models have not seen.
+the length, is the score.  Its threshold lies halfway between the scores of
+accepted and rejected addresses that the models have not seen.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from wikigraph.session import materialize
 WINDOW = 5
 #: Weight of the shorter context's estimate, in observations.
 BACKOFF = 4.0
-#: Share of the accepted addresses held back for the threshold: one in this many.
+#: Addresses held back for the threshold: one in this many.
 CALIBRATION_FOLD = 5
-#: Share of accepted addresses that the threshold may turn away.
-FALSE_BLOCKS = 0.02
+#: Share of the lowest accepted and of the highest rejected scores that the threshold does not heed.
+TAIL = 0.02
 #: Most windows whose scores are sent to every executor; more are joined by a shuffle.
 BROADCAST_WINDOWS = 400_000
 #: Marks before and after an address.
@@ -98,7 +98,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page_
     ``verdict`` is the longest fitting rule's, else ``allow`` if ``score``
     reaches the threshold and ``block`` if not.  A null or empty address has
     an empty host and path and is scored by its end alone.  ``key`` must be
-    unique.  If the rules accept or reject nothing, the threshold is 0.  An
+    unique.  If no held-back address is accepted, or none rejected, the threshold is 0.  An
     empty table gives no rows; other columns are ignored.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
@@ -115,7 +115,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page_
         ratios = F.broadcast(ratios)
     scores = windows_of(urls, key).join(ratios, "gram").groupBy(key).agg(F.avg("ratio").alias("score"))
     judged = materialize(urls.select(key, "host", "path", "rule", "said", held.alias("held")).join(scores, key))
-    threshold = judged.where("held and said = 'allow'").agg(
-        F.percentile_approx("score", FALSE_BLOCKS, 10_000)).first()[0] or 0.0
+    accepted, rejected = judged.where("held").agg(*[
+        F.percentile_approx(F.when(F.col("said") == said, F.col("score")), share, 10_000)
+        for said, share in (("allow", TAIL), ("block", 1 - TAIL))]).first()
+    threshold = 0.0 if accepted is None or rejected is None else (accepted + rejected) / 2
     verdict = F.coalesce("said", F.when(F.col("score") >= threshold, "allow").otherwise("block"))
     return judged.select(key, "host", "path", "rule", verdict.alias("verdict"), "score")
