@@ -15,6 +15,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from wikigraph.llm import groups, jaccard, language, lines, packing, pieces, repetition, simhash, token_files, url_filter, warc
 from wikigraph.llm.chunks import ID_TYPE
@@ -108,6 +109,21 @@ def test_alike_lines_match_brute_force(spark):
     assert {frozenset(r) for r in lines.alike_lines(found).collect()} == want
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_edits_in_a_band_match_the_full_distance(spark, edits):
+    rng, rows = random.Random(edits), [("a", "b"), ("a", "abcd"), ("é😀x", "e😀x"), ("ab" * 3000, "ba" * 3000), ("same", "same")]
+    for _ in range(400):
+        a = b = "".join(rng.choices("abé", k=rng.randint(1, 12)))
+        for _ in range(rng.randint(0, 5)):
+            at = rng.randrange(len(b) + 1)
+            b = b[:at] + rng.choice(["", "a", "b"]) + b[at + rng.randint(0, 1):]
+        rows.append((a, b or "b"))
+    found = spark.createDataFrame(rows, "a string, b string").select(
+        "a", "b", (F.levenshtein("a", "b") <= edits).alias("full"),
+        lines.within_edits(F.col("a"), F.col("b"), edits).alias("band")).collect()
+    assert [r for r in found if r.full != r.band] == [] and {r.full for r in found} == {True, False}
+
+
 def test_repeated_lines_keep_their_first_place(spark):
     again = "this line stands in every document"
     docs = spark.createDataFrame([(i, f"{again}{'!' * (i % 2)}\nonly in {i}") for i in range(5)] + [(9, again), (10, None)],

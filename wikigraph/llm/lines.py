@@ -5,7 +5,7 @@ cut into three segments; after two edits at least one is still whole in the
 other line, at nearly the same place.  So every line is stored under its three
 segments and looked up under the few substrings that can equal a segment of a
 line of about its length.  Letter counts rule out most chance meetings, and
-the edit distance in a narrow band decides the rest.  Alike lines form classes.
+the edit distance, in a narrow band of bits, decides the rest.  Alike lines form classes.
 
 All steps are built-in functions.  A line is known by a 64-bit hash and its
 length, so texts are not shuffled; only lines that met others are read again.
@@ -76,6 +76,31 @@ def letters_apart(a: Column, b: Column) -> Column:
     return reduce(lambda x, y: x + y, [F.least(d, 16 - d) for d in apart])
 
 
+def within_edits(a: Column, b: Column, edits: int) -> Column:
+    """Whether at most ``edits`` insertions, deletions and replacements of characters turn ``a`` into ``b``, both not empty.
+
+    After each character of ``b``, bit ``d`` of number ``e`` tells whether the
+    first characters of ``a``, ``d - edits`` more than were read of ``b``, can
+    become what was read with ``e`` edits.  One step moves the whole band.
+    """
+    letters, band = F.split(a, ""), (1 << 2 * edits + 1) - 1
+    equal = F.transform(F.split(b, ""), lambda c, j: reduce(lambda x, y: x.bitwiseOR(y), [
+        F.when(F.get(letters, j + (d - edits)) == c, 1 << d).otherwise(0) for d in range(2 * edits + 1)]))
+
+    def step(state: Column, match: Column) -> Column:
+        new = [state["e0"].bitwiseAND(match)]
+        for e in range(1, edits + 1):
+            fewer = state[f"e{e - 1}"]
+            new.append(state[f"e{e}"].bitwiseAND(match).bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1)).bitwiseOR(
+                F.shiftleft(new[-1], 1)).bitwiseAND(F.lit(band)))
+        return F.struct(*[bits.alias(f"e{e}") for e, bits in enumerate(new)])
+
+    start = F.struct(*[F.lit((1 << e + 1) - 1 << edits).alias(f"e{e}") for e in range(edits + 1)])
+    last = F.aggregate(equal, start, step, lambda state: state[f"e{edits}"])
+    apart = F.length(a) - F.length(b)
+    return (F.abs(apart) <= edits) & (last.bitwiseAND(F.call_function("shiftleft", F.lit(1), apart + edits)) != 0)
+
+
 def alike_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Links ``a, b`` between the ids of different lines at most ``edits`` apart, each once.
 
@@ -98,7 +123,7 @@ def alike_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_C
     texts = materialize(long_enough.join(wanted, "id", "left_semi").groupBy("id").agg(F.min("line").alias("line")))
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-    return both.where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
+    return both.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS,
