@@ -221,13 +221,11 @@ def assign_namespaces(titles: DataFrame, namespaces: DataFrame) -> DataFrame:
     """Add ``ns_id`` to rows with a normalized ``title``.
 
     A title belongs to the namespace whose prefix (spaces as ``_``) equals
-    its text before the first ``:``, else to namespace 0.  The namespace
-    table is fixed (one row per namespace of the wiki), so it is broadcast.
+    its text before the first ``:``, else to namespace 0.
     """
     prefixed = titles.withColumn(
         "_prefix", F.when(F.instr("title", ":") > 0, F.substring_index("title", ":", 1)))
-    keyed = F.broadcast(namespaces.select(F.col("ns_id").alias("_ns"),
-                                          wt.normalize_title(F.col("prefix")).alias("_prefix")))
+    keyed = namespaces.select(F.col("ns_id").alias("_ns"), wt.normalize_title(F.col("prefix")).alias("_prefix"))
     return (prefixed.join(keyed, "_prefix", "left")
             .withColumn("ns_id", F.coalesce("_ns", F.lit(0)))
             .drop("_prefix", "_ns"))
