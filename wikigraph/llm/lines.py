@@ -4,18 +4,19 @@ Two lines are alike if at most two edits turn one into the other.  A line is
 cut into three segments; after two edits at least one is still whole in the
 other line, at nearly the same place.  So every line is stored under its three
 segments and looked up under the few substrings that can equal a segment of a
-line of about its length.  Letter counts rule out most chance meetings, and
-the edit distance, in a narrow band of bits, decides the rest.  Alike lines form classes.
+line of about its length.  Only lines that meet others there are read again.
+Their letter counts and smaller pieces rule out most chance meetings, and the
+edit distance, in a narrow band of bits, decides the rest.  Alike lines form classes.
 
 All steps are built-in functions.  A line is known by a 64-bit hash and its
-length, so texts are not shuffled; only lines that met others are read again.
+length, so the texts of other lines are never shuffled.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikigraph.llm.groups import connected, if_small
@@ -83,9 +84,11 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     first characters of ``a``, ``d - edits`` more than were read of ``b``, can
     become what was read with ``e`` edits.  One step moves the whole band.
     """
-    letters, band = F.split(a, ""), (1 << 2 * edits + 1) - 1
-    equal = F.transform(F.split(b, ""), lambda c, j: reduce(lambda x, y: x.bitwiseOR(y), [
-        F.when(F.get(letters, j + (d - edits)) == c, 1 << d).otherwise(0) for d in range(2 * edits + 1)]))
+    band = (1 << 2 * edits + 1) - 1
+
+    def equal(letters: Column) -> Column:
+        return F.transform(F.split(b, ""), lambda c, j: reduce(lambda x, y: x.bitwiseOR(y), [
+            F.when(F.get(letters, j + (d - edits)) == c, 1 << d).otherwise(0) for d in range(2 * edits + 1)]))
 
     def step(state: Column, match: Column) -> Column:
         new = [state["e0"].bitwiseAND(match)]
@@ -96,34 +99,59 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         return F.struct(*[bits.alias(f"e{e}") for e, bits in enumerate(new)])
 
     start = F.struct(*[F.lit((1 << e + 1) - 1 << edits).alias(f"e{e}") for e in range(edits + 1)])
-    last = F.aggregate(equal, start, step, lambda state: state[f"e{edits}"])
+    # A lambda's variable holds the letters of ``a``; a plain expression would split ``a`` again for every letter of ``b``.
+    matches = F.transform(F.array(F.split(a, "")), equal)[0]
+    last = F.aggregate(matches, start, step, lambda state: state[f"e{edits}"])
     apart = F.length(a) - F.length(b)
     return (F.abs(apart) <= edits) & (last.bitwiseAND(F.call_function("shiftleft", F.lit(1), apart + edits)) != 0)
 
 
-def alike_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Links ``a, b`` between the ids of different lines at most ``edits`` apart, each once.
+def enough_pieces(a: Column, b: Column, edits: int, pieces: int = 8) -> Column:
+    """False only if more than ``edits`` of the pieces of ``a`` are missing near their places in ``b``.
 
-    ``lines`` has ``line``, ``id`` and ``n``; repeated lines count once.
+    Each edit breaks one piece and moves the others by one character at most, so this never rules out a link.
     """
-    long_enough = lines.where(F.col("n") >= max(min_chars, 2 * edits + 2))
+    broken = []
+    for i in range(pieces):
+        start, size = segment(F.length(a), i, pieces - 1)
+        near = F.greatest(start - edits, F.lit(1))
+        broken.append((~F.contains(F.substr(b, near, start + size + edits - near), F.substr(a, start, size))).cast("int"))
+    return reduce(lambda x, y: x + y, broken) <= edits
+
+
+def lines_that_share(lines: DataFrame, edits: int) -> DataFrame:
+    """``id, n, key, stored`` for each key of ``lines`` under which one line is stored and another one is looked up."""
     names = [f"k{i}" for i in range(len(lookups(edits)))]
-    distinct = long_enough.select("id", "n", letter_counts(F.col("line")).alias("letters"), *[
+    distinct = lines.select("id", "n", *[
         k.alias(name) for k, name in zip(segment_keys(edits), names, strict=True)]).groupBy("id", "n").agg(
-        *[F.max(c).alias(c) for c in ["letters", *names]])
+        *[F.max(name).alias(name) for name in names])
     stored = [F.lit(fewer == shift == 0) for fewer, _, shift in lookups(edits)]
-    keys = distinct.select("id", "n", "letters", F.inline(F.array(*[
+    keys = distinct.select("id", "n", F.inline(F.array(*[
         F.struct(F.col(name).alias("key"), s.alias("stored")) for name, s in zip(names, stored, strict=True)])))
+    same = Window.partitionBy("key")
+    return keys.select("*", F.max("stored").over(same).alias("found"), F.min("id").over(same).alias("low"),
+                       F.max("id").over(same).alias("high")).where("found and low != high").select(*keys.columns)
+
+
+def alike_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Links ``a, b`` between the ids of different lines at most ``edits`` apart, each once.
+
+    ``lines`` has ``line``, ``id`` and ``n``; repeated lines count once.
+    """
+    long_enough = lines.where(F.col("n") >= max(min_chars, 2 * edits + 2))
+    shared = materialize(lines_that_share(long_enough, edits))
+    texts = materialize(long_enough.join(if_small(shared.select("id").distinct()), "id", "left_semi").groupBy("id").agg(
+        F.min("line").alias("line")).withColumn("letters", letter_counts(F.col("line"))))
+    keys = shared.join(texts.select("id", "letters"), "id")
     a, b = keys.alias("a"), keys.alias("b")
     met = a.join(b, (F.col("a.key") == F.col("b.key")) & F.col("a.stored") & (
         (F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.id") < F.col("b.id")))) & (
         letters_apart(F.col("a.letters"), F.col("b.letters")) <= 2 * edits))
-    pairs = materialize(met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
-    wanted = if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    texts = materialize(long_enough.join(wanted, "id", "left_semi").groupBy("id").agg(F.min("line").alias("line")))
+    pairs = met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-    return both.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
+    return both.where(enough_pieces(F.col("line_a"), F.col("line_b"), edits)).where(
+        within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS,
