@@ -133,6 +133,13 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert rows[9].text == again and rows[10].text is None and len(rows) == 7
 
 
+def test_a_line_that_stands_twice_is_cut_once(spark):
+    again = "this line stands in two documents"
+    docs = spark.createDataFrame([(1, f"{again}\nonly in 1"), (2, f"only in 2\n{again}\nlast of 2")], "doc_id long, text string")
+    rows = {r.doc_id: (r.text, r.removed_lines) for r in lines.without_repeated_lines(docs).collect()}
+    assert rows == {1: (f"{again}\nonly in 1", 0), 2: ("only in 2\nlast of 2", 1)}
+
+
 def test_archives_hold_each_payload_once(spark, tmp_path):
     payloads = [b"one\r\n\r\nWARC/1.1\r\n", b"two", b"one\r\n\r\nWARC/1.1\r\n", b"", None, b"\xff\xfe\x00", b"two"]
     records = spark.createDataFrame([(i, "http://a/\r\nx" if i else None, p) for i, p in enumerate(payloads)],

@@ -26,7 +26,7 @@ MAX_EDITS = 2
 #: Shorter lines are alike only if they are equal.
 MIN_CHARS = 20
 #: A class is repeated text once it stands in so many places.
-MIN_PLACES = 4
+MIN_PLACES = 2
 #: Letters that are counted; an edit changes at most two of the counts by one.
 COUNTED = "eanitorshdlcufgm"
 
