@@ -140,6 +140,13 @@ def test_a_line_that_stands_twice_is_cut_once(spark):
     assert rows == {1: (f"{again}\nonly in 1", 0), 2: ("only in 2\nlast of 2", 1)}
 
 
+def test_short_lines_are_cut_if_equal(spark):
+    docs = spark.createDataFrame([(1, "Menu\n \t\nfirst"), (2, "Menu\n \t\nsecond\nMenu\n\nlast\nMenu"), (3, "menu\nthird")],
+                                 "doc_id long, text string")
+    rows = {r.doc_id: (r.text, r.removed_lines) for r in lines.without_repeated_lines(docs).collect()}
+    assert rows == {1: ("Menu\n \t\nfirst", 0), 2: (" \t\nsecond\n\nlast", 3), 3: ("menu\nthird", 0)}
+
+
 def test_archives_hold_each_payload_once(spark, tmp_path):
     payloads = [b"one\r\n\r\nWARC/1.1\r\n", b"two", b"one\r\n\r\nWARC/1.1\r\n", b"", None, b"\xff\xfe\x00", b"two"]
     records = spark.createDataFrame([(i, "http://a/\r\nx" if i else None, p) for i, p in enumerate(payloads)],

@@ -29,12 +29,14 @@ MIN_CHARS = 20
 MIN_PLACES = 2
 #: Letters that are counted; an edit changes at most two of the counts by one.
 COUNTED = "eanitorshdlcufgm"
+#: What a line that is not blank has.
+VISIBLE = r"(?U)\S"
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc_id, place, line, id, n`` for every line with a character; ``id`` and ``n`` tell lines apart."""
+    """``doc_id, place, line, id, n`` for every line that is not blank; ``id`` and ``n`` tell lines apart."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return lines.where("line != ''").select("*", F.xxhash64("line").alias("id"), F.length("line").alias("n"))
+    return lines.where(F.rlike("line", F.lit(VISIBLE))).select("*", F.xxhash64("line").alias("id"), F.length("line").alias("n"))
 
 
 def segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -154,12 +156,21 @@ def alike_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_C
         within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
 
 
+def without_places(lines: Column, places: Column) -> Column:
+    """``lines`` without those at ``places``, which ascend from 0 on: the runs between them, so each line is copied once."""
+    starts = F.concat(F.array(F.lit(0)), F.transform(places, lambda place: place + 1))
+    # A lambda's variable holds the lines; a plain expression would split the text again for every run.
+    return F.transform(F.array(lines), lambda whole: F.flatten(F.zip_with(
+        starts, F.concat(places, F.array(F.size(whole))), lambda start, end: F.slice(whole, start + 1, end - start))))[0]
+
+
 def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS,
                            min_places: int = MIN_PLACES) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, and their number in ``removed_lines``.
 
     A class of alike lines that stands in ``min_places`` places or more keeps
-    only its first place, by ``doc_id`` and line.  A document that would lose
+    only its first place, by ``doc_id`` and line.  Lines under ``min_chars``
+    are alike only if they are equal.  A document that would lose
     all its lines keeps them: whether a whole text is a copy is not a question
     of lines.  ``doc_id`` must be unique and not null.  Null texts stay null,
     blank lines stay, an empty table stays empty, and other columns pass
@@ -167,7 +178,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: i
     """
     lines = lines_of(docs)
     classes = if_small(connected(alike_lines(lines, edits, min_chars)).withColumnRenamed("node", "id"))
-    classed = lines.where(F.col("n") >= min_chars).join(classes, "id", "left").select(
+    classed = lines.join(classes, "id", "left").select(
         "id", F.coalesce("component", "id").alias("class"), F.col("component").isNotNull().alias("linked"),
         F.struct("doc_id", "place").alias("at"))
     places = materialize(classed.groupBy("id", "class", "linked").agg(F.min("at").alias("at"), F.count("*").alias("places")).where(
@@ -175,11 +186,10 @@ def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: i
     firsts = places.groupBy("class").agg(F.min("at").alias("first"), F.sum("places").alias("n")).where(
         F.col("n") >= min_places)
     repeated = if_small(places.join(firsts, "class").select("id", "first"))
-    extra = lines.where(F.col("n") >= min_chars).join(repeated, "id").where(
-        F.struct("doc_id", "place") != F.col("first")).groupBy("doc_id").agg(F.collect_list("place").alias("extra"))
-    all_lines = F.split("text", "\n")
-    kept = F.filter(all_lines, lambda line, i: ~F.array_contains("extra", i))
-    cut = F.col("extra").isNotNull() & F.exists(kept, lambda line: F.trim(line) != "")
+    extra = lines.join(repeated, "id").where(F.struct("doc_id", "place") != F.col("first")).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("place")).alias("extra"))
+    kept = without_places(F.split("text", "\n"), F.col("extra"))
+    cut = F.col("extra").isNotNull() & F.exists(kept, lambda line: F.rlike(line, F.lit(VISIBLE)))
     return docs.drop("removed_lines").join(if_small(extra), "doc_id", "left").select(
         *[F.when(cut, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
           for c in docs.columns if c != "removed_lines"],
