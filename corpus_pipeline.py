@@ -32,8 +32,8 @@ def main_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without the lines that the corpus repeats."""
-    cut = lines.without_repeated_lines(docs)
+    """Documents without the lines that the corpus repeats; those with no other lines are left out."""
+    cut = lines.without_repeated_lines(docs).where("not emptied")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

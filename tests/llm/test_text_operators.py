@@ -17,6 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wikigraph.llm import groups, jaccard, language, lines, packing, pieces, repetition, simhash, token_files, url_filter, warc
 from wikigraph.llm.chunks import ID_TYPE
 
@@ -130,7 +131,18 @@ def test_repeated_lines_keep_their_first_place(spark):
                                  "doc_id long, text string")
     rows = {r.doc_id: r for r in lines.without_repeated_lines(docs).collect()}
     assert rows[0].text.startswith(again) and [rows[i].text for i in range(1, 5)] == [f"only in {i}" for i in range(1, 5)]
-    assert rows[9].text == again and rows[10].text is None and len(rows) == 7
+    assert rows[9].text == "" and rows[10].text is None and len(rows) == 7
+    assert [i for i, r in rows.items() if r.emptied] == [9]
+
+
+def test_documents_of_repeated_lines_alone_are_emptied(spark):
+    texts = ["one line\nanother", "a third\na fourth", "another\n\na third", "one line\nanother", " \n", None]
+    docs = spark.createDataFrame([(i, t, "en", "web", 0) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    rows = {r.doc_id: (r.text, r.removed_lines, r.emptied) for r in lines.without_repeated_lines(docs).collect()}
+    assert rows == {0: (texts[0], 0, False), 1: (texts[1], 0, False), 2: ("", 2, True), 3: ("", 2, True),
+                    4: (" \n", 0, False), 5: (None, 0, False)}
+    assert {r.doc_id for r in corpus_pipeline.repeated_lines(spark, docs, "").collect()} == {0, 1, 4, 5}
 
 
 def test_a_line_that_stands_twice_is_cut_once(spark):

@@ -166,15 +166,15 @@ def without_places(lines: Column, places: Column) -> Column:
 
 def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS,
                            min_places: int = MIN_PLACES) -> DataFrame:
-    """``docs`` with repeated lines cut from ``text``, and their number in ``removed_lines``.
+    """``docs`` with repeated lines cut from ``text``, their number in ``removed_lines``, and ``emptied``.
 
     A class of alike lines that stands in ``min_places`` places or more keeps
     only its first place, by ``doc_id`` and line.  Lines under ``min_chars``
-    are alike only if they are equal.  A document that would lose
-    all its lines keeps them: whether a whole text is a copy is not a question
-    of lines.  ``doc_id`` must be unique and not null.  Null texts stay null,
-    blank lines stay, an empty table stays empty, and other columns pass
-    through; one named ``removed_lines`` is replaced.
+    are alike only if they are equal.  ``emptied`` tells whether a document
+    lost all it had: each of its lines stands elsewhere.  ``doc_id`` must be
+    unique and not null.  Null texts stay null, blank lines stay, an empty
+    table stays empty, and other columns pass through; those named
+    ``removed_lines`` or ``emptied`` are replaced.
     """
     lines = lines_of(docs)
     classes = if_small(connected(alike_lines(lines, edits, min_chars)).withColumnRenamed("node", "id"))
@@ -189,8 +189,9 @@ def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: i
     extra = lines.join(repeated, "id").where(F.struct("doc_id", "place") != F.col("first")).groupBy("doc_id").agg(
         F.sort_array(F.collect_list("place")).alias("extra"))
     kept = without_places(F.split("text", "\n"), F.col("extra"))
-    cut = F.col("extra").isNotNull() & F.exists(kept, lambda line: F.rlike(line, F.lit(VISIBLE)))
-    return docs.drop("removed_lines").join(if_small(extra), "doc_id", "left").select(
+    cut = F.col("extra").isNotNull()
+    made = {"removed_lines": F.when(cut, F.size("extra")).otherwise(0),
+            "emptied": cut & ~F.exists(kept, lambda line: F.rlike(line, F.lit(VISIBLE)))}
+    return docs.drop(*made).join(if_small(extra), "doc_id", "left").select(
         *[F.when(cut, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
-          for c in docs.columns if c != "removed_lines"],
-        F.when(cut, F.size("extra")).otherwise(0).alias("removed_lines"))
+          for c in docs.columns if c not in made], *[column.alias(name) for name, column in made.items()])
