@@ -17,6 +17,8 @@ from wikigraph.sources.tables import read_table
 
 #: Least share of a document's letters that its main language must have.
 MAIN_LANGUAGE = 0.5
+#: Documents are near copies if they share this percentage of their runs of so many words.
+NEAR_PERCENT, NEAR_WORDS = 80, 5
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def similar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, the one with the lowest id, of each group that overlaps strongly."""
-    groups = jaccard.similar_documents(docs)
+    groups = jaccard.similar_documents(docs, NEAR_PERCENT, NEAR_WORDS)
     others = if_small(groups.where("doc_id != component_id").select("doc_id"))
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 

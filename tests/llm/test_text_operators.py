@@ -235,7 +235,8 @@ def test_packed_pieces_add_up_to_the_documents(odd):
         assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
-def test_similar_documents_match_brute_force(spark):
+@pytest.mark.parametrize(("percent", "run"), [(85, 4), (80, 5)])
+def test_similar_documents_match_brute_force(spark, percent, run):
     rng = random.Random(5)
     texts = [None, "", "a b", "A B"]
     for _ in range(15):
@@ -248,17 +249,23 @@ def test_similar_documents_match_brute_force(spark):
     sets, root = [], list(range(len(texts)))
     for text in texts:
         w = words((text or "").lower())
-        sets.append({tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if w else set())
+        sets.append({tuple(w[i:i + run]) for i in range(max(1, len(w) - run + 1))} if w else set())
     for _ in texts:
         for a, x in enumerate(sets):
             for b, y in enumerate(sets[:a]):
-                if x and y and 100 * len(x & y) >= 85 * len(x | y):
+                if x and y and 100 * len(x & y) >= percent * len(x | y):
                     root[a] = root[b] = min(root[a], root[b])
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {tuple(r) for r in jaccard.similar_documents(docs).collect()} == {
+    assert {tuple(r) for r in jaccard.similar_documents(docs, percent, run).collect()} == {
         (i, len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_a_copy_with_a_fifth_more_text_is_left_out(spark):
+    text = [f"w{i}" for i in range(120)]
+    docs = spark.createDataFrame([(1, " ".join(text[:100])), (2, " ".join(text)), (3, " ".join(text[60:]))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.similar_documents(spark, docs, "").collect()} == {1, 3}
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 200)]
     found = {r.node: r.component for r in groups.connected(spark.createDataFrame(links, "a long, b long")).collect()}

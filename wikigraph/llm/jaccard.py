@@ -127,12 +127,12 @@ def points(runs: np.ndarray, bounds: np.ndarray, size: int = POINT) -> pa.ListAr
                                     pa.array(np.minimum(counts, MOST).astype(np.int16)))
 
 
-def over_texts(schema: str, make):
-    """A column function that gives ``make(runs, bounds)``, a list of arrays, for whole batches of texts."""
+def over_texts(schema: str, words: int, make):
+    """A column function that gives ``make(runs, bounds)``, a list of arrays, for whole batches of texts and runs of ``words``."""
     @F.arrow_udf(schema)
     def column(texts: pa.Array) -> pa.Array:
         names = [c.split(":")[0] for c in schema.removeprefix("struct<").split(", ")]
-        parts = [pa.StructArray.from_arrays(make(*run_sets(g)), names=names)
+        parts = [pa.StructArray.from_arrays(make(*run_sets(g, words)), names=names)
                  for g in (text_groups(texts) if len(texts) else [pa.array([], pa.string())])]
         return pa.concat_arrays(parts)
 
@@ -165,29 +165,30 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs
 
 
-def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    Documents link when ``100 * common runs >= percent * all their runs``.
+    Documents link when ``100 * common runs >= percent * all their runs``, each run of ``words`` words.
     ``component_id`` is the lowest ``doc_id`` that links lead to, its own
     included.  Null texts and texts without words have no runs and link with
     nothing.  Equal sets always link.  ``doc_id`` must be unique and not null;
     an empty table gives no rows, and other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = over_texts("struct<n: long, one: long, two: long>", signature)
+    signed = over_texts("struct<n: long, one: long, two: long>", words, signature)
     sizes = materialize(docs.select("doc_id", signed("text").alias("s")).select("doc_id", "s.*"))
     firsts = sizes.where("n > 0").groupBy("n", "one", "two").agg(F.min("doc_id").alias("b"), F.count("*").alias("k"))
     copies = materialize(sizes.join(if_small(firsts.where("k > 1").drop("k")), ["n", "one", "two"]).where(
         "doc_id != b").select(F.col("doc_id").alias("a"), "b"))
     distinct = docs.join(if_small(copies.select(F.col("a").alias("doc_id"))), "doc_id", "left_anti")
 
-    keyed = over_texts("struct<keys: array<bigint>>", lambda runs, bounds: [group_keys(runs, bounds, percent)])
+    keyed = over_texts("struct<keys: array<bigint>>", words, lambda runs, bounds: [group_keys(runs, bounds, percent)])
     met = Window.partitionBy("key")
     shared = materialize(distinct.select("doc_id", F.explode(keyed("text").getField("keys")).alias("key")).select(
         "doc_id", "key", F.min("doc_id").over(met).alias("low"), F.max("doc_id").over(met).alias("high")).where(
         "low != high").select("doc_id", "key"))
-    listed = over_texts("struct<n: long, point: array<smallint>, fine: array<smallint>, runs: array<bigint>>", lambda runs, bounds: [
+    schema = "struct<n: long, point: array<smallint>, fine: array<smallint>, runs: array<bigint>>"
+    listed = over_texts(schema, words, lambda runs, bounds: [
         pa.array(np.diff(bounds)), points(runs, bounds), points(runs, bounds, FINE_POINT),
         pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(runs.view(np.int64)))])
     sets = materialize(distinct.join(if_small(shared.select("doc_id").distinct()), "doc_id", "left_semi").select(
