@@ -11,7 +11,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikigraph.llm import jaccard, language, lines, packing, pieces, repetition, url_filter, warc
+from wikigraph.llm import (audit, jaccard, language, lines, packing, pieces, repetition, search, url_filter, warc,
+                           whitening)
 from wikigraph.session import fresh_output_dir
 from wikigraph.sources.tables import read_table
 
@@ -89,3 +90,40 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     packed = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset", "bucket")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's whitened projection on each of the four leading principal components."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors, "embedding")
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    found = whitening.with_whitened(vectors, "embedding", model).where("whitening is not null")
+    return found.select("vec_id", F.col("whitening.deviation").try_cast("long").alias("deviation"),
+                        F.posexplode(F.arrays_zip(F.col("whitening.whitened").alias("whitened"), explained.alias("explained")))
+                        ).select("vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                                 "col.whitened", "col.explained", F.lit(model.identity_error).alias("identity_error"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    found = search.top_scores(vectors, "vec_id", "embedding", F.col("vec_id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source's documents, for every order of the filters.
+
+    A: under 200 words.  B: under half of the words are distinct.  C: more than
+    2 % capital letters.  D: a symbol of ``#$%&*|``.  E: a copy.
+    """
+    words = F.array_remove(F.split("text", r"[ \t-\r]+"), "")
+    filters = {"A": F.size(words) < 200, "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+               "C": 100 * F.length(F.regexp_replace("text", "[^A-Z]+", "")) > 2 * F.length("text"),
+               "D": F.col("text").rlike("[#$%&*|]")}
+    counts = audit.failure_counts(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"),
+                                  filters, "E", F.col("source"))
+    return audit.in_every_order(counts, [*filters, "E"])
