@@ -7,38 +7,46 @@ rows it wrote.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikigraph.functions import lines as ln
+from wikigraph.functions import lines as ln, wikitext as wt
 from wikigraph.operators import graph as g, rank as r
 from wikigraph.operators.order import rank_order, with_positions
-from wikigraph.session import fresh_output_dir, materialize
+from wikigraph.session import fresh_output_dir, materialize, persisted
+from wikigraph.sources.framing import scan_records
+from wikigraph.sources.saved_text import read_text_lines
 from wikigraph.sources.tables import dump_records
-from wikigraph.sources.writers import adjacency_text, rank_state_text, reject_unsafe_text, write_lines, write_ranking
-
+from wikigraph.sources.writers import (adjacency_text, all_or_nothing, rank_state_text, reject_unsafe_text, write_adjacency,
+                                       write_lines, write_link_table, write_rank_state, write_ranking)
 
-def _graph(spark: SparkSession, tables_dir: str) -> g.LinkGraph:
-    """The dump's graph with its parsed link table cached.
 
-    The text checks, the adjacency and the ranking all read the parsed table;
-    a ranking releases the cache when it ends.
-    """
+@contextmanager
+def _graph(spark: SparkSession, tables_dir: str) -> Iterator[g.LinkGraph]:
+    """The dump's graph, its parsed link table cached while the text checks, the adjacency and the ranking read it."""
     graph = g.build_link_graph(dump_records(spark, tables_dir))
-    graph.record_links.persist(StorageLevel.MEMORY_AND_DISK)
-    return graph
+    with persisted(graph.record_links):
+        yield graph
 
 
 def _out(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir or fresh_output_dir(spark, job)
 
 
+def _count_text(spark: SparkSession, n: int) -> DataFrame:
+    """(line): the page count's one line."""
+    return spark.createDataFrame([(n,)], "n bigint").select(ln.page_count_line(F.col("n")).alias("line"))
+
+
 def write_link_table_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                           mode: str = "errorifexists") -> DataFrame:
     """The link table as text: ``src TAB dst`` per edge and a bare title per orphan."""
-    graph = _graph(spark, tables_dir)
-    table = materialize(graph.link_table())
+    with _graph(spark, tables_dir) as graph:
+        table = materialize(graph.link_table())
     reject_unsafe_text(table, ["src", "dst"])
     path = _out(spark, output_dir, "link_table")
     write_lines(table.select(ln.link_table_line(F.col("src"), F.col("dst")).alias("line")), path, mode=mode)
@@ -48,7 +56,8 @@ def write_link_table_text(spark: SparkSession, tables_dir: str, output_dir: str
 def write_adjacency_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                          mode: str = "errorifexists") -> DataFrame:
     """Adjacency lists as text, one ``title TAB link…`` line per listed page."""
-    adjacency = materialize(_graph(spark, tables_dir).adjacency())
+    with _graph(spark, tables_dir) as graph:
+        adjacency = materialize(graph.adjacency())
     reject_unsafe_text(adjacency, ["title"], ["outlinks"])
     lines = adjacency_text(adjacency)
     write_lines(lines, _out(spark, output_dir, "adjacency"), mode=mode)
@@ -58,8 +67,8 @@ def write_adjacency_text(spark: SparkSession, tables_dir: str, output_dir: str |
 def write_page_count_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                           mode: str = "errorifexists") -> DataFrame:
     """The page count as one text file holding ``N=<n>`` and a tab."""
-    count = _graph(spark, tables_dir).listed().agg(F.count(F.lit(1)).alias("n"))
-    lines = count.select(ln.page_count_line(F.col("n")).alias("line"))
+    with _graph(spark, tables_dir) as graph:
+        lines = _count_text(spark, graph.page_count())
     write_lines(lines, _out(spark, output_dir, "page_count"), mode=mode, single_file=True)
     return lines
 
@@ -67,10 +76,10 @@ def write_page_count_text(spark: SparkSession, tables_dir: str, output_dir: str
 def write_rank_state_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                           mode: str = "errorifexists", iteration: int = 1) -> DataFrame:
     """The rank state after ``iteration`` as ``title TAB rank TAB link…`` lines."""
-    graph = _graph(spark, tables_dir)
-    adjacency = materialize(graph.adjacency())
-    reject_unsafe_text(adjacency, ["title"], ["outlinks"])
-    run = r.rank_graph(graph, iterations=iteration)
+    with _graph(spark, tables_dir) as graph:
+        adjacency = materialize(graph.adjacency())
+        reject_unsafe_text(adjacency, ["title"], ["outlinks"])
+        run = r.rank_graph(graph, iterations=iteration)
     lines = materialize(rank_state_text(run.final, adjacency))
     write_lines(lines, _out(spark, output_dir, "rank_state"), mode=mode)
     return lines
@@ -84,10 +93,10 @@ def ranking_text(ranks: DataFrame) -> DataFrame:
 
 def _write_ranking(spark: SparkSession, tables_dir: str, output_dir: str | None, mode: str,
                    single_file: bool, job: str) -> DataFrame:
-    graph = _graph(spark, tables_dir)
-    reject_unsafe_text(graph.vertices, ["title"])
-    lines = ranking_text(r.rank_graph(graph).final)
-    write_lines(lines.orderBy("position"), _out(spark, output_dir, job), mode=mode, single_file=single_file)
+    with _graph(spark, tables_dir) as graph:
+        reject_unsafe_text(graph.vertices, ["title"])
+        lines = ranking_text(r.rank_graph(graph).final)
+    write_lines(lines, _out(spark, output_dir, job), mode=mode, single_file=single_file, position="position")
     return lines
 
 
@@ -103,6 +112,28 @@ def write_single_file(spark: SparkSession, tables_dir: str, output_dir: str | No
     return _write_ranking(spark, tables_dir, output_dir, mode, True, "ranking_single_file")
 
 
+def _publish_rankings(graph: g.LinkGraph, out: str, iterations: int, damping: float, published: tuple[int, ...],
+                      one_adjacency_file: bool) -> DataFrame:
+    """Rank ``graph``, write its results under ``out`` and return the published rankings."""
+    reject_unsafe_text(graph.vertices, ["title"])
+    spark, adjacency = graph.vertices.sparkSession, materialize(graph.adjacency())
+    write_lines(adjacency_text(adjacency), f"{out}/adjacency", single_file=one_adjacency_file)
+
+    def save_state(step: r.RankStep) -> None:
+        write_lines(rank_state_text(step.ranks, adjacency), f"{out}/state/iter-{step.iteration:02d}")
+
+    run = r.rank_graph(graph, iterations=iterations, damping=damping, on_step=save_state)
+    write_lines(_count_text(spark, run.n), f"{out}/page_count", single_file=True)
+    reports = [spark.createDataFrame([], "iteration int, position bigint, title string, rank double")]
+    for i in published:
+        if i > iterations:
+            continue
+        ranked = materialize(with_positions(run.ranks(i) if run.steps else run.initial, rank_order()))
+        write_ranking(ranked, f"{out}/ranking/iter-{i:02d}", single_file=True)
+        reports.append(ranked.select(F.lit(i).cast("int").alias("iteration"), "position", "title", "rank"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def dump_to_rankings(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                      iterations: int = r.ITERATIONS, damping: float = r.DAMPING,
                      published: tuple[int, ...] = (1, r.ITERATIONS)) -> DataFrame:
@@ -115,28 +146,63 @@ def dump_to_rankings(spark: SparkSession, tables_dir: str, output_dir: str | Non
     rejected before anything is written.  Returns (iteration, position,
     title, rank) for the published iterations.
     """
-    out = _out(spark, output_dir, "dump_to_rankings")
-    graph = _graph(spark, tables_dir)
-    reject_unsafe_text(graph.vertices, ["title"])
-    adjacency = materialize(graph.adjacency())
-    write_lines(adjacency_text(adjacency), f"{out}/adjacency")
+    with _graph(spark, tables_dir) as graph:
+        return _publish_rankings(graph, _out(spark, output_dir, "dump_to_rankings"), iterations, damping, published, False)
 
-    def save_state(step: r.RankStep) -> None:
-        write_lines(rank_state_text(step.ranks, adjacency), f"{out}/state/iter-{step.iteration:02d}")
 
-    run = r.rank_graph(graph, iterations=iterations, damping=damping, on_step=save_state)
-    count = spark.createDataFrame([(run.n,)], "n bigint")
-    write_lines(count.select(ln.page_count_line(F.col("n")).alias("line")), f"{out}/page_count", single_file=True)
-    reports = []
-    for i in published:
-        if i > len(run.steps):
-            continue
-        ranked = materialize(with_positions(run.ranks(i), rank_order()))
-        write_ranking(ranked, f"{out}/ranking/iter-{i:02d}", single_file=True)
-        reports.append(ranked.select(F.lit(i).cast("int").alias("iteration"), "position", "title", "rank"))
-    if not reports:
-        return spark.createDataFrame([], "iteration int, position bigint, title string, rank double")
-    result = reports[0]
-    for part in reports[1:]:
-        result = result.unionByName(part)
-    return result
+def dump_files_to_rankings(spark: SparkSession, path: str, output_dir: str | None = None,
+                           iterations: int = r.ITERATIONS, damping: float = r.DAMPING,
+                           published: tuple[int, ...] = (1, r.ITERATIONS)) -> DataFrame:
+    """The whole job from raw dump files: ``path`` names files or folders, plain, ``.gz`` or ``.bz2``.
+
+    Titles and links are parsed while the files are read.  Every record of the
+    files counts as one, so equal records at two places give parallel edges.
+    Writes and returns what ``dump_to_rankings`` does, with the adjacency as
+    one file.  Files without titled records give a page count of 0, empty
+    rankings and no rows.
+    """
+    records = scan_records(spark, path, title=wt.normalize_title(wt.record_title("xml")), links=wt.record_links("xml"))
+    graph = g.graph_from_record_links(records.where("title != ''").drop("file_name"))
+    return _publish_rankings(graph, _out(spark, output_dir, "dump_files_to_rankings"), iterations, damping, published, True)
+
+
+#: Results of a run, in the order in which they arise.
+RESULTS = ("link_table", "adjacency", "page_count", "rank_state", "ranking_1", "ranking_8")
+
+
+def publish_result_files(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Deliver every result of a run as exactly one text file each, all of them or none.
+
+    Under ``output_dir``, which must not exist yet: ``link_table/``,
+    ``adjacency/``, ``page_count/``, ``rank_state/`` (after the first
+    iteration) and the rankings after the first and the last of eight
+    iterations, ``ranking_1/`` and ``ranking_8/``.  A title that holds a tab or
+    a newline fails the job before anything is written.
+
+    Returns the lines of the files, read back: (result, title, rank, links).
+    """
+    out = _out(spark, output_dir, "result_files")
+    with _graph(spark, tables_dir) as graph:
+        reject_unsafe_text(graph.vertices, ["title"])
+        table = materialize(graph.link_table())
+        adjacency = materialize(g.adjacency_lists(table))
+        run = r.rank_graph(graph)
+    first, last = (run.ranks(i) if run.steps else run.initial for i in (1, r.ITERATIONS))
+    with all_or_nothing(spark, out) as folder:
+        write_link_table(table, f"{folder}/link_table", single_file=True)
+        write_adjacency(adjacency, f"{folder}/adjacency", single_file=True)
+        write_lines(_count_text(spark, run.n), f"{folder}/page_count", single_file=True)
+        write_rank_state(first, adjacency, f"{folder}/rank_state", single_file=True)
+        for name, ranks in (("ranking_1", first), ("ranking_8", last)):
+            write_ranking(materialize(with_positions(ranks, rank_order())), f"{folder}/{name}", single_file=True)
+    return reduce(DataFrame.unionByName, [read_result(spark, out, name) for name in RESULTS])
+
+
+def read_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """(result, title, rank, links) of the lines of one published result."""
+    parts = ln.fields(F.col("line"))
+    ranked = name.startswith("rank")
+    rank = ln.parse_decimal(ln.field(parts, 1)) if ranked else F.lit(None).cast("double")
+    return read_text_lines(spark, f"{folder}/{name}").select(
+        F.lit(name).alias("result"), ln.field(parts, 0).alias("title"), rank.alias("rank"),
+        ln.nonempty_tail(parts, 2 if ranked else 1).alias("links"))

@@ -18,6 +18,10 @@ are computed in two levels: totals per block of lines, a running sum over
 the few blocks of a file, and a running sum inside each block.  No task
 ever holds a whole file, and the result does not depend on how the input
 is split.
+
+``scan_records`` reads files without any of that, for jobs that need what the
+records say but not where they start: the end tag separates the rows of the
+scan, so each row holds one record at most and is parsed where it is read.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from __future__ import annotations
 import re
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wikigraph.session import materialize
@@ -150,6 +154,49 @@ def frame_dump_text(dump_text: DataFrame, block_lines: int = 65536) -> DataFrame
     return frame_records(dump_text.select("file_name", "line_no", "line"), block_lines)
 
 
+def _last_piece(pieces: DataFrame, *values: str) -> DataFrame:
+    """``file_name`` and ``values`` of the last piece of every file."""
+    last = F.max(F.struct("block", "piece", *values)).alias("last")
+    return pieces.groupBy("file_name").agg(last).select("file_name", *[f"last.{v}" for v in ("piece", *values)])
+
+
+def _pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """(file_name, block, piece, value): text between separators; (block, piece) orders the pieces of a file."""
+    return (spark.read.option("lineSep", separator).text(path)
+            .select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+                    F.monotonically_increasing_id().alias("piece"), "value"))
+
+
+def scan_records(spark: SparkSession, path: str, start_tag: str = START_TAG, end_tag: str = END_TAG,
+                 **derived: Column) -> DataFrame:
+    """(record_id, file_name, derived…) of every record of dump files (plain, ``.gz`` or ``.bz2``).
+
+    The records are those of ``read_records``.  ``derived`` are expressions on
+    the record's text ``xml``.  They are computed while the files are read, and
+    only their values are stored, so the text is never shuffled.  Equal
+    records at two places are two, each with a ``record_id`` of its own.  A task
+    holds the text between two end tags in memory.
+
+    Only a file that is cut short, or that ends right behind an end tag, can
+    have a record in its last piece.  Such files are read once more to see
+    whether that record is complete.
+    """
+    start = F.instr("value", start_tag)
+    pieces = _pieces(spark, path, end_tag)
+    xml = F.when(start > 0, F.concat(F.col("value").substr(start, F.length("value")), F.lit(end_tag)))
+    parsed = materialize(pieces.select("file_name", "block", "piece", xml.alias("xml")).select(
+        "file_name", "block", "piece", F.col("xml").isNotNull().alias("opened"), *[c.alias(n) for n, c in derived.items()]))
+    doubtful = _last_piece(parsed, "opened").where("opened").collect()
+    records = parsed.where("opened")
+    if doubtful:
+        # Cut before the end tag's last character: a file ends with that tag if the last piece is this character.
+        tails = _pieces(spark, path, end_tag[:-1]).where(F.col("file_name").isin([r.file_name for r in doubtful]))
+        complete = _last_piece(tails.withColumn("at_end", F.col("value") == end_tag[-1]), "at_end").where("at_end")
+        closed = {r.file_name for r in complete.collect()}
+        records = records.where(~F.col("piece").isin([r.piece for r in doubtful if r.file_name not in closed]))
+    return records.select(F.col("piece").alias("record_id"), "file_name", *derived)
+
+
 def read_records(spark: SparkSession, path: str, start_tag: str = START_TAG, end_tag: str = END_TAG,
                  block_lines: int = 65536) -> DataFrame:
     """Frame the records of dump files under ``path`` (plain, ``.gz`` or ``.bz2``).

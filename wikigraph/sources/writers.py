@@ -8,13 +8,16 @@ default refuses to replace existing output.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikigraph.functions import lines as ln
 from wikigraph.functions import wikitext as wt
+from wikigraph.session import materialize
 
 
 class UnsafeTextError(ValueError):
@@ -36,22 +39,50 @@ def reject_unsafe_text(df: DataFrame, columns: Sequence[str] = (), array_columns
 
 
 def write_lines(lines: DataFrame, path: str, column: str = "line", mode: str = "errorifexists",
-                single_file: bool = False, compression: str | None = None) -> None:
-    """Write one text line per row of ``column``, in the DataFrame's order.
-
-    With ``single_file`` the (already sorted) rows are coalesced into one
-    partition after the parallel sort, so a single task only streams them
-    into one file, in order.
+                single_file: bool = False, compression: str | None = None, position: str | None = None) -> None:
+    """Write one text line per row of ``column``.
+
+    With ``position``, a column that numbers the rows from 1, the lines are
+    sorted by it; otherwise they keep the DataFrame's order.  With
+    ``single_file`` the lines are first computed and sorted in parallel and
+    stored.  A single task then only streams the stored parts, one after the
+    other, into one file, and fails if a position is out of turn.
     """
-    out = lines.select(F.col(column).alias("value"))
+    if position:
+        lines = lines.orderBy(position)
+    value = F.col(column)
     if single_file:
-        out = out.coalesce(1)
-    writer = out.write.mode(mode)
+        lines = materialize(lines.select(*filter(None, [column, position]))).coalesce(1)
+        if position:
+            in_turn = F.col(position) == F.monotonically_increasing_id() + 1
+            value = F.when(in_turn, value).otherwise(F.raise_error(F.lit("lines are out of order")))
+    writer = lines.select(value.alias("value")).write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
 
 
+@contextmanager
+def all_or_nothing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write several results into, which becomes ``path`` once all of them are complete.
+
+    ``path`` must not exist yet.  After an error it still doesn't, and the new folder is removed.
+    """
+    jvm = spark.sparkContext._jvm
+    staging = f"{path.rstrip('/')}.unfinished-{uuid.uuid4().hex[:12]}"
+    source, target = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
+        raise FileExistsError(path)
+    try:
+        yield staging
+        if not files.rename(source, target):
+            raise OSError(f"could not move {staging} to {path}")
+    except BaseException:
+        files.delete(source, True)
+        raise
+
+
 def adjacency_text(adjacency: DataFrame) -> DataFrame:
     """(title, line): ``title TAB link…``, or ``title TAB`` for a page without links."""
     return adjacency.select("title", ln.adjacency_line(F.col("title"), F.col("outlinks")).alias("line"))
@@ -81,10 +112,11 @@ def write_page_count(count: DataFrame, path: str, mode: str = "errorifexists") -
     write_lines(count.select(ln.page_count_line(F.col("n")).alias("line")), path, mode=mode, single_file=True)
 
 
-def write_rank_state(ranks: DataFrame, adjacency: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_rank_state(ranks: DataFrame, adjacency: DataFrame, path: str, mode: str = "errorifexists",
+                     single_file: bool = False) -> None:
     """Rank-state sink: ``title TAB rank TAB link…`` per ranked page."""
     reject_unsafe_text(ranks, ["title"])
-    write_lines(rank_state_text(ranks, adjacency), path, mode=mode)
+    write_lines(rank_state_text(ranks, adjacency), path, mode=mode, single_file=single_file)
 
 
 def write_ranking(ranking: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
@@ -94,5 +126,5 @@ def write_ranking(ranking: DataFrame, path: str, mode: str = "errorifexists", si
     order, hold the lines in position order.
     """
     reject_unsafe_text(ranking, ["title"])
-    lines = ranking.orderBy("position").select(ln.ranking_line(F.col("title"), F.col("rank")).alias("line"))
-    write_lines(lines, path, mode=mode, single_file=single_file)
+    lines = ranking.select("position", ln.ranking_line(F.col("title"), F.col("rank")).alias("line"))
+    write_lines(lines, path, mode=mode, single_file=single_file, position="position")
