@@ -18,6 +18,8 @@ REVISION_CLOSE = "</revision>"
 REVISION_TAG_PATTERN = r"<revision[\s>]"
 # The title attribute of a redirect element.
 REDIRECT_PATTERN = r"<redirect\s+title=\"([^\"]*)\""
+# A redirect element that names a page, with its other attributes in any order.
+REDIRECT_TO_PATTERN = r"<redirect\s(?:[^>]*\s)?title\s*=\s*\"([^\"]+)\""
 # Minor-edit marker inside a revision.
 MINOR_PATTERN = r"<minor\s*/>"
 # Revision timestamps are ISO 8601 in UTC, as 2026-05-23T02:13:21Z.
@@ -44,6 +46,11 @@ def parse_timestamp(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
 
 
+def redirect_target(xml: Column) -> Column:
+    """Title that the page redirects to, as written before the record's first revision; null if it doesn't redirect."""
+    return F.nullif(F.regexp_extract(F.substring_index(xml, "<revision", 1), REDIRECT_TO_PATTERN, 1), F.lit(""))
+
+
 def page_metadata(xml: Column) -> dict[str, Column]:
     head = page_head(xml)
     rev = first_revision(xml)

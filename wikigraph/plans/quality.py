@@ -87,7 +87,7 @@ def ingest_into(spark: SparkSession, pages: DataFrame, table_path: str) -> None:
     Records already stored (by record_id) are skipped, so rerunning a load
     or re-delivering a record adds no row.
     """
-    existing = spark.read.parquet(table_path).select("record_id") if path_exists(spark, table_path) else None
+    existing = spark.read.schema(pages.schema).parquet(table_path).select("record_id") if path_exists(spark, table_path) else None
     new = pages if existing is None else pages.join(existing, "record_id", "left_anti")
     new.write.mode("append").partitionBy("dump_date").parquet(table_path)
 
@@ -101,5 +101,5 @@ def ingest_dump_records(spark: SparkSession, tables_dir: str, table_path: str |
     pages = page_table(dump_records(spark, tables_dir))
     table_path = table_path or fresh_output_dir(spark, "pages")
     ingest_into(spark, pages, table_path)
-    return spark.read.parquet(table_path).select(
+    return spark.read.schema(pages.schema).parquet(table_path).select(
         "record_id", "dump_name", "dump_date", "fetched_at", "title", "rev_timestamp", "copies")
