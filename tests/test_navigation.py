@@ -13,7 +13,7 @@ import tempfile
 import pytest
 
 from tests.conftest import RECORD_SCHEMA, dump, write_tables
-from wikigraph.operators import paths
+from wikigraph.operators import paths, related
 from wikigraph.plans import navigation, quality
 
 
@@ -91,5 +91,51 @@ def test_click_distances(spark):
 
 def test_jobs_on_an_empty_table(spark):
     folder = tables(spark, spark.createDataFrame([], RECORD_SCHEMA))
-    for job in (navigation.redirect_destinations, navigation.click_distances, quality.ingest_dump_records):
+    for job in (navigation.redirect_destinations, navigation.click_distances, navigation.related_pages,
+                navigation.redirect_link_report, quality.ingest_dump_records):
         assert job(spark, folder).count() == 0
+
+
+def most_related(edges, k):
+    """The k most similar pages of each page, by plain counting."""
+    into = collections.defaultdict(set)
+    for s, d in edges:
+        into[d].add(s)
+    found = set()
+    for a in into:
+        ranked = sorted((-len(into[a] & into[b]) / len(into[a] | into[b]), -len(into[a] & into[b]), b)
+                        for b in into if b != a and into[a] & into[b])
+        found |= {(a, i, b, -n, -s) for i, (s, n, b) in enumerate(ranked[:k], 1)}
+    return found
+
+
+@pytest.mark.parametrize("piece", [2, 500])
+def test_related_pages_match_counting(spark, piece):
+    rng = random.Random(piece)
+    edges = [(f"s{rng.randrange(30)}", f"p{rng.randrange(25)}") for _ in range(150)] + [("hub", f"p{i}") for i in range(25)]
+    df = spark.createDataFrame(edges + edges[:5] + [("p1", "p1")], "src string, dst string")
+    got = related.most_related(df, 4, piece).collect()
+    assert {tuple(r) for r in got} == most_related(edges + [("p1", "p1")], 4) and len(got) == len({tuple(r) for r in got})
+
+
+def test_long_link_lists_are_shared_out(spark):
+    edges = spark.range(1000).selectExpr("0L as src", "id as dst")
+    pairs = related.shared_sources(edges, piece=100)
+    assert pairs.count() == 1000 * 999 // 2 and pairs.where("shared != 1 or in_a != 1").count() == 0
+
+
+def test_related_pages_by_hand(spark):
+    pages = [("A", "[[X]] [[Y]]"), ("B", "[[X]] [[Y]] [[Z]]"), ("C", "[[Z]]"), ("X", ""), ("Y", ""), ("Z", "[[Z]]")]
+    got = {(r.title, r.position): (r.related, r.shared, r.similarity) for r in
+           navigation.related_pages(spark, tables(spark, dump(spark, pages))).collect()}
+    assert got == {("X", 1): ("Y", 2, 1.0), ("X", 2): ("Z", 1, 0.25), ("Y", 1): ("X", 2, 1.0), ("Y", 2): ("Z", 1, 0.25),
+                   ("Z", 1): ("X", 1, 0.25), ("Z", 2): ("Y", 1, 0.25)}
+
+
+def test_redirect_link_report_by_hand(spark):
+    head = '<redirect title="B" />'
+    rows = [("A", "", "[[R]] [[B]] [[R]]"), ("A", "", "[[R]]"), ("R", head, "[[R]]"), ("R", "", ""), ("B", "", "[[Q]]"), ("S", head, "")]
+    records = [(i, "test-20260701", i, datetime.datetime(2026, 7, 1), f"<page><title>{t}</title>{h}<revision><text>{b}</text></revision></page>")
+               for i, (t, h, b) in enumerate(rows)]
+    folder = tables(spark, spark.createDataFrame(records + records[2:3], RECORD_SCHEMA))  # one record delivered twice
+    assert [tuple(r) for r in navigation.redirect_link_report(spark, folder).collect()] == [("R", 3, 2, 1, 2)]

@@ -107,6 +107,20 @@ def clean_targets(spans: Column) -> Column:
     return F.transform(F.filter(targets, is_nonblank), normalize_title)
 
 
+def shown_links(spans: Column) -> Column:
+    """(phrase, target) of every article span with a non-blank target: what the link shows, and where it leads.
+
+    The phrase is the text behind the first ``|``, or else the part before it as written.
+    """
+    def pair(span: Column) -> Column:
+        label = span.substr(F.instr(span, LABEL_SEPARATOR) + 1, F.length(span))
+        labelled = (F.instr(span, LABEL_SEPARATOR) > 0) & (label != "")
+        return F.struct(F.when(labelled, label).otherwise(span_target(span)).alias("phrase"),
+                        normalize_title(span_target(span)).alias("target"))
+
+    return F.transform(F.filter(article_spans(spans), lambda s: is_nonblank(span_target(s))), pair)
+
+
 def distinct_links(spans: Column) -> Column:
     """Distinct cleaned targets of one record, sorted by code point."""
     return F.array_sort(F.array_distinct(clean_targets(spans)))

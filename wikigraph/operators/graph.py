@@ -19,6 +19,7 @@ share of links are collapsed before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,14 +44,14 @@ def remove_red_links(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     return pairs.join(pages, "dst", "left_semi").select("record_id", "src", "dst")
 
 
-def page_roles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """(title, out_degree, in_degree) for every page; parallel edges counted."""
+def page_roles(vertices: DataFrame, edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys…, title, out_degree, in_degree) for every page; parallel edges counted."""
     zero = F.lit(0).cast("bigint")
     one = F.lit(1).cast("bigint")
-    ends = (vertices.select("title", zero.alias("o"), zero.alias("i"))
-            .unionByName(edges.select(F.col("src").alias("title"), one.alias("o"), zero.alias("i")))
-            .unionByName(edges.select(F.col("dst").alias("title"), zero.alias("o"), one.alias("i"))))
-    return ends.groupBy("title").agg(F.sum("o").alias("out_degree"), F.sum("i").alias("in_degree"))
+    ends = (vertices.select(*keys, "title", zero.alias("o"), zero.alias("i"))
+            .unionByName(edges.select(*keys, F.col("src").alias("title"), one.alias("o"), zero.alias("i")))
+            .unionByName(edges.select(*keys, F.col("dst").alias("title"), zero.alias("o"), one.alias("i"))))
+    return ends.groupBy(*keys, "title").agg(F.sum("o").alias("out_degree"), F.sum("i").alias("in_degree"))
 
 
 def orphan_pages(roles: DataFrame) -> DataFrame:
@@ -62,10 +63,10 @@ def sink_pages(roles: DataFrame) -> DataFrame:
             .select("title", F.col("in_degree").alias("in_links")))
 
 
-def listed_pages(roles: DataFrame, include_sinks: bool = False) -> DataFrame:
+def listed_pages(roles: DataFrame, include_sinks: bool = False, keys: Sequence[str] = ()) -> DataFrame:
     if include_sinks:
-        return roles.select("title")
-    return roles.where((F.col("out_degree") > 0) | (F.col("in_degree") == 0)).select("title")
+        return roles.select(*keys, "title")
+    return roles.where((F.col("out_degree") > 0) | (F.col("in_degree") == 0)).select(*keys, "title")
 
 
 def out_degrees(edges: DataFrame) -> DataFrame:

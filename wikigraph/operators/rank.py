@@ -119,18 +119,19 @@ class RankStep:
 
 def iterate_ranks(vertices: DataFrame, wedges: DataFrame, initial: DataFrame, iterations: int,
                   damping: float | str, teleport: float | str, keys: Sequence[str] = (),
-                  count_links: bool = False, unlinked: DataFrame | None = None) -> Iterator[RankStep]:
+                  count_links: bool = False, unlinked: DataFrame | None = None,
+                  params: DataFrame | None = None) -> Iterator[RankStep]:
     """Yield the checkpointed ranks after each of ``iterations`` updates.
 
     ``unlinked`` (the vertices no edge points to) is derived from the
-    vertices and edges unless given.
+    vertices and edges unless given.  ``params`` is that of ``rank_step``.
     """
     if unlinked is None:
         unlinked = materialize(unlinked_vertices(vertices, wedges, keys))
     ranks = initial
     for i in range(1, iterations + 1):
         observation = Observation(f"links_{i}_{uuid.uuid4().hex[:8]}") if count_links else None
-        ranks = materialize(rank_step(wedges, ranks, unlinked, damping, teleport, keys,
+        ranks = materialize(rank_step(wedges, ranks, unlinked, damping, teleport, keys, params,
                                       observation=observation))
         links = int(observation.get.get("links", 0)) if observation is not None else None
         yield RankStep(i, ranks, links)

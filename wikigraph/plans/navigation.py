@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikigraph.functions import metadata as md, wikitext as wt
-from wikigraph.operators import extract, graph as g, paths
-from wikigraph.plans.snapshot import current_records
+from wikigraph.operators import extract, graph as g, paths, related
+from wikigraph.plans.snapshot import current_records, snapshot_link_edges
 from wikigraph.session import materialize
 from wikigraph.sources.tables import dump_records
 
@@ -41,3 +41,25 @@ def click_distances(spark: SparkSession, tables_dir: str, start: str = START_PAG
     pages = materialize(graph.vertices)
     found = paths.distances_from(graph.edges, pages.where(F.col("title") == start))
     return pages.join(found, "title", "left").select("title", F.col("distance").alias("clicks"))
+
+
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten pages most often linked together with every page of the current snapshot, for further reading."""
+    return related.most_related(materialize(snapshot_link_edges(spark, tables_dir)))
+
+
+def redirect_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redirect pages that links point at, with the links' number, to audit links that ranks treat as ordinary ones.
+
+    Here a title is a redirect page if any of its records redirects, whatever the others do.
+    """
+    records = materialize(extract.distinct_records(
+        dump_records(spark, tables_dir), title=wt.normalize_title(wt.record_title("xml")), links=wt.record_links("xml"),
+        redirects=md.redirect_target(F.col("xml")).isNotNull()).where("title != ''"))
+    pages = records.groupBy("title").agg(F.count_if("redirects").alias("redirect_records"), F.count("*").alias("records"))
+    redirects = pages.where("redirect_records > 0").withColumnRenamed("title", "target")
+    # Only links to redirect pages leave the map side; per source page they are counted before their targets meet.
+    links = extract.candidate_link_pairs(records).select("src", F.col("dst").alias("target")).join(redirects, "target", "left_semi")
+    counts = links.groupBy("target", "src").agg(F.count("*").alias("n")).groupBy("target").agg(
+        F.sum("n").alias("links"), F.count("*").alias("linking_pages"))
+    return counts.join(redirects, "target").select("target", "links", "linking_pages", "redirect_records", "records")
