@@ -6,6 +6,7 @@ import pytest
 from tests.conftest import dump
 from wikigraph.operators import graph as g, rank as r
 from wikigraph.operators.order import rank_order, with_positions
+from wikigraph.session import materialize
 
 TOL = 1e-12
 
@@ -117,15 +118,35 @@ def test_results_do_not_depend_on_partitioning(spark):
         assert again[t] == pytest.approx(base[t], abs=TOL)
 
 
-def test_plan_has_no_python_udf_or_cartesian_product(spark):
+def test_an_iteration_has_one_exchange(spark):
     graph = g.build_link_graph(dump(spark, EXAMPLE))
     vertices, wedges, initial, n = r.prepare_graph(graph)
-    unlinked = r.unlinked_vertices(vertices, wedges)
-    plan = r.rank_step(wedges, initial, unlinked, 0.85, 0.15 / n)._jdf.queryExecution().executedPlan().toString()
+    steps = list(r.iterate_ranks(vertices, wedges, initial, 2, 0.85, 0.15 / n))
+    placed, unlinked = r.place_edges(wedges), r.unlinked_vertices(vertices, wedges)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        step = r.rank_step(placed, steps[-1].ranks, materialize(unlinked), 0.85, 0.15 / n)
+        plan = step._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert plan.count("Exchange") == 1
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
 
 
+def test_very_many_parallel_links(spark):
+    wedges = spark.range(250_000).selectExpr("'A' as src", "if(id < 230000, 'B', 'C') as dst", "250000L as out_degree")
+    placed = r.place_edges(wedges)
+    assert sorted((row.dst, row.links) for row in placed.collect()) == [("B", 30002), ("B", 99999), ("B", 99999), ("C", 20000)]
+    ranks = spark.createDataFrame([("A", 0.5)], "title string, rank double")
+    got = ranks_of(r.rank_step(placed, ranks, ranks.select("title"), 1.0, 0.0))
+    assert got == {"A": 0.0, "B": pytest.approx(0.46, abs=1e-12), "C": pytest.approx(0.04, abs=1e-12)}
+
+
 def test_cut_ranking_rules(spark):
     from wikigraph.operators.order import cut_ranking
     run = r.rank_graph(g.build_link_graph(dump(spark, SINK)))

@@ -8,12 +8,11 @@ with damping ``d`` and teleport term ``t`` (``(1 - d) / N``).  Parallel
 edges count separately; rank held by pages without out-edges is not passed
 on and nothing is normalized, so ranks need not sum to 1.
 
-Plan per iteration: the edges (with the out-degree attached once, outside
-the loop, and persisted) join the current ranks on the source; the
-contributions are summed per target with a partial aggregation; pages no
-edge points to get the teleport term alone and are unioned in.  Two things
-are shuffled: the partial sums per target, and the small rank table before it
-joins the edges, which stay partitioned by source.
+Plan per iteration: the edges, stored once by source with the out-degree
+attached, join the current ranks, which the last iteration left stored by
+title.  Both lie in matching partitions, so neither moves.  The contributions,
+and a zero for every page that no edge points to, are summed per target with a
+partial aggregation.  These partial sums are the one shuffle of an iteration.
 Each new rank table is checkpointed, so the plan does not grow with the
 iteration count and a lost executor never recomputes earlier iterations.
 
@@ -43,6 +42,8 @@ ITERATIONS = 8
 # every sum independent of the order rows arrive in: pages whose true ranks
 # tie get identical ranks, and ties are then broken by title as intended.
 EXACT_SUM_TYPE = "decimal(38,30)"
+# One contribution times a number of parallel links, which is exact in that type.
+SHARE_TYPE, LINKS_TYPE, MOST_LINKS = "decimal(32,30)", "decimal(5,0)", 99_999
 
 
 def _value(v: float | str) -> Column:
@@ -87,27 +88,43 @@ def unlinked_vertices(vertices: DataFrame, wedges: DataFrame, keys: Sequence[str
     return vertices.select(*keys, "title").join(targets, keys + ["title"], "left_anti")
 
 
+def place_edges(wedges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys…, src, dst, out_degree, links): weighted edges, stored by source for all iterations.
+
+    Parallel edges become one row that counts its ``links``, so a title with
+    very many records takes no more room than its distinct targets do.
+    """
+    keys = list(keys)
+    merged = wedges.groupBy(*keys, "src", "dst", "out_degree").agg(F.count(F.lit(1)).alias("n"))
+    whole, rest = F.expr(f"n div {MOST_LINKS}").cast("int"), F.col("n") % MOST_LINKS
+    counts = F.filter(F.concat(F.array_repeat(F.lit(MOST_LINKS).cast("bigint"), whole), F.array(rest)), lambda x: x > 0)
+    return materialize(merged.select(*keys, "src", "dst", "out_degree", F.explode(counts).alias("links")).repartition(*keys, "src"),
+                       in_place=True)
+
+
 def rank_step(wedges: DataFrame, ranks: DataFrame, unlinked: DataFrame, damping: float | str,
               teleport: float | str, keys: Sequence[str] = (), params: DataFrame | None = None,
               observation: Observation | None = None) -> DataFrame:
     """One synchronous update: the next rank of every vertex.
 
-    Linked vertices get ``d * inbound + t`` from the aggregated
-    contributions; the others (``unlinked``, computed once) get ``t``.  The
-    two parts are unioned, so the vertex table is not joined again in any
-    iteration.  With ``params`` (keys…, damping, teleport) the damping and
-    teleport are per key and named by ``damping`` and ``teleport``.
+    ``wedges`` are those of ``place_edges``.  ``unlinked`` (computed once) are
+    the vertices that no edge points to.  They take part in the sums with a
+    zero, so the vertex table is not joined again in any iteration.  With
+    ``params`` (keys…, damping, teleport) the damping and teleport are per key
+    and named by ``damping`` and ``teleport``; its one row per graph goes to
+    every task.
     """
     keys = list(keys)
-    contributions = rank_contributions(wedges, ranks, keys)
+    shares = wedges.join(ranks.select(*keys, F.col("title").alias("src"), "rank"), keys + ["src"])
     if observation is not None:
-        contributions = contributions.observe(observation, F.count(F.lit(1)).alias("links"))
-    inbound = inbound_rank(contributions, keys)
+        shares = shares.observe(observation, F.sum("links").alias("links"))
+    share = (F.col("rank") / F.col("out_degree")).cast(SHARE_TYPE) * F.col("links").cast(LINKS_TYPE)
+    received = shares.select(*keys, F.col("dst").alias("title"), share.alias("share")).unionByName(
+        unlinked.select(*keys, "title", F.lit(0).cast(EXACT_SUM_TYPE).alias("share")))
+    inbound = received.groupBy(*keys, "title").agg(F.sum("share").cast("double").alias("inbound"))
     if params is not None:
-        inbound = inbound.join(params, keys)
-        unlinked = unlinked.join(params, keys)
-    linked = inbound.select(*keys, "title", (_value(damping) * F.col("inbound") + _value(teleport)).alias("rank"))
-    return linked.unionByName(unlinked.select(*keys, "title", _value(teleport).alias("rank")))
+        inbound = inbound.join(F.broadcast(params), keys)
+    return inbound.select(*keys, "title", (_value(damping) * F.col("inbound") + _value(teleport)).alias("rank"))
 
 
 @dataclass
@@ -128,11 +145,12 @@ def iterate_ranks(vertices: DataFrame, wedges: DataFrame, initial: DataFrame, it
     """
     if unlinked is None:
         unlinked = materialize(unlinked_vertices(vertices, wedges, keys))
+    wedges = place_edges(wedges, keys)
     ranks = initial
     for i in range(1, iterations + 1):
         observation = Observation(f"links_{i}_{uuid.uuid4().hex[:8]}") if count_links else None
         ranks = materialize(rank_step(wedges, ranks, unlinked, damping, teleport, keys, params,
-                                      observation=observation))
+                                      observation=observation), in_place=True)
         links = int(observation.get.get("links", 0)) if observation is not None else None
         yield RankStep(i, ranks, links)
 
@@ -234,16 +252,16 @@ def rank_until_converged(graph: LinkGraph, tolerance: float = 1e-6, max_iteratio
         if n == 0:
             return RankRun(0, damping, vertices, _empty_ranks(vertices), []), 0
         run = RankRun(n, damping, vertices, initial)
-        unlinked = unlinked_pages(vertices)
+        unlinked, placed = unlinked_pages(vertices), place_edges(wedges)
         ranks = initial
         reached = 0
         for i in range(1, max_iterations + 1):
-            nxt = rank_step(wedges, ranks, unlinked, damping, run.teleport)
+            nxt = rank_step(placed, ranks, unlinked, damping, run.teleport)
             before = ranks.select("title", F.col("rank").alias("_before"))
             change = F.abs(F.col("rank") - F.coalesce(F.col("_before"), F.lit(0.0)))
             observation = Observation(f"change_{i}_{uuid.uuid4().hex[:8]}")
             compared = nxt.join(before, "title", "left").observe(observation, F.max(change).alias("m"))
-            ranks = materialize(compared.select("title", "rank"))
+            ranks = materialize(compared.select("title", "rank"), in_place=True)
             reached = i
             run.steps = [RankStep(i, ranks)]
             largest = observation.get.get("m")

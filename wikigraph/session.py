@@ -92,18 +92,27 @@ def fresh_output_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, in_place: bool = False) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
     The data is persisted while the checkpoint is written so it is computed
-    a single time; the checkpoint keeps the output partitioning, so a join
-    on the same key later needs no new exchange.
+    a single time.  With ``in_place`` the stored table keeps the partitioning
+    of its last shuffle, so that a later join on the same keys needs no new
+    exchange.  Spark only knows the partitioning of plans that don't adapt
+    while they run, so such a table has ``spark.sql.shuffle.partitions`` parts.
     """
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    if in_place:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 @contextmanager
