@@ -12,6 +12,14 @@ from wikigraph.session import materialize
 BROADCAST_ROWS = 200_000
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def if_small(df: DataFrame) -> DataFrame:
     """``df``, written once, to be broadcast if its counted rows allow it."""
     df = materialize(df)

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wikigraph.llm.groups import connected, if_small
+from wikigraph.llm.groups import connected, free_name, if_small
 from wikigraph.session import materialize
 
 MAX_EDITS = 2
@@ -186,11 +186,12 @@ def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: i
     firsts = places.groupBy("class").agg(F.min("at").alias("first"), F.sum("places").alias("n")).where(
         F.col("n") >= min_places)
     repeated = if_small(places.join(firsts, "class").select("id", "first"))
+    extra_places = free_name(docs, "extra")
     extra = lines.join(repeated, "id").where(F.struct("doc_id", "place") != F.col("first")).groupBy("doc_id").agg(
-        F.sort_array(F.collect_list("place")).alias("extra"))
-    kept = without_places(F.split("text", "\n"), F.col("extra"))
-    cut = F.col("extra").isNotNull()
-    made = {"removed_lines": F.when(cut, F.size("extra")).otherwise(0),
+        F.sort_array(F.collect_list("place")).alias(extra_places))
+    kept = without_places(F.split("text", "\n"), F.col(extra_places))
+    cut = F.col(extra_places).isNotNull()
+    made = {"removed_lines": F.when(cut, F.size(extra_places)).otherwise(0),
             "emptied": cut & ~F.exists(kept, lambda line: F.rlike(line, F.lit(VISIBLE)))}
     return docs.drop(*made).join(if_small(extra), "doc_id", "left").select(
         *[F.when(cut, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)

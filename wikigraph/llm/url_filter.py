@@ -77,12 +77,14 @@ def spelling_ratios(windows: DataFrame) -> DataFrame:
     ``rejected`` training addresses.  Windows that neither has get their
     estimate from shorter contexts.
     """
-    model, known = windows, []
+    # Every window has the empty context, so what follows it is one plain sum, not a window over all rows.
+    total = windows.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("accepted", "rejected")]).first()
+    model, known = windows.select("*", *[F.lit(total[c]).alias(f"{c}_after1") for c in total.asDict()]), []
     for k in range(1, WINDOW + 1):
         same = Window.partitionBy(F.substring("gram", WINDOW - k + 1, k))
         context = Window.partitionBy(F.substring("gram", WINDOW - k + 1, k - 1))
         model = model.select("*", *[F.sum(c).over(w).alias(f"{c}_{name}{k}") for c in ("accepted", "rejected")
-                                    for name, w in (("seen", same), ("after", context))])
+                                    for name, w in (("seen", same), ("after", context)) if (name, k) != ("after", 1)])
         known.append(k)
 
     def probability(kind: str) -> Column:
@@ -98,7 +100,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page_
     ``verdict`` is the longest fitting rule's, else ``allow`` if ``score``
     reaches the threshold and ``block`` if not.  A null or empty address has
     an empty host and path and is scored by its end alone.  ``key`` must be
-    unique.  If no held-back address is accepted, or none rejected, the threshold is 0.  An
+    unique; one row may lack it.  If no held-back address is accepted, or none rejected, the threshold is 0.  An
     empty table gives no rows; other columns are ignored.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
@@ -107,14 +109,15 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page_
     urls = urls.select("*", rule.alias("rule"), said.alias("said"))
     held = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLD)) == 0
     taught = F.when(~held, F.col("said"))
-    seen = windows_of(urls.select("url", taught.alias("taught")), "taught").groupBy("gram").agg(
+    seen = materialize(windows_of(urls.select("url", taught.alias("taught")), "taught").groupBy("gram").agg(
         F.count(F.when(F.col("taught") == "allow", 1)).alias("accepted"),
-        F.count(F.when(F.col("taught") == "block", 1)).alias("rejected"))
+        F.count(F.when(F.col("taught") == "block", 1)).alias("rejected")))
     ratios = materialize(spelling_ratios(seen))
     if ratios.count() <= BROADCAST_WINDOWS:
         ratios = F.broadcast(ratios)
-    scores = windows_of(urls, key).join(ratios, "gram").groupBy(key).agg(F.avg("ratio").alias("score"))
-    judged = materialize(urls.select(key, "host", "path", "rule", "said", held.alias("held")).join(scores, key))
+    scores = windows_of(urls, key).join(ratios, "gram").groupBy(F.col(key).alias("scored")).agg(F.avg("ratio").alias("score"))
+    judged = materialize(urls.select(key, "host", "path", "rule", "said", held.alias("held")).join(
+        scores, F.col(key).eqNullSafe(F.col("scored"))).drop("scored"))
     accepted, rejected = judged.where("held").agg(*[
         F.percentile_approx(F.when(F.col("said") == said, F.col("score")), share, 10_000)
         for said, share in (("allow", TAIL), ("block", 1 - TAIL))]).first()

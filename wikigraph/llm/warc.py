@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikigraph.llm.groups import free_name
 from wikigraph.session import materialize
 
 RECORD_END = "\r\n\r\n"
@@ -44,19 +45,21 @@ def mark_revisits(records: DataFrame, least_bytes: int = 0) -> DataFrame:
     ``records`` has a unique ``record_id`` and a ``payload`` (binary; null
     counts as empty).  Of the records with equal payloads of ``least_bytes``
     or more, the one with the smallest id is the response that the others
-    refer to.  Shorter payloads are all responses.
+    refer to.  Shorter payloads are all responses.  Other columns pass through;
+    those with the names of the three new ones are replaced.
     """
-    records = records.withColumn("payload", F.coalesce("payload", F.lit(b""))).withColumn(
+    records = records.drop("record_type", "refers_to").withColumn("payload", F.coalesce("payload", F.lit(b""))).withColumn(
         "payload_digest", payload_digest(F.col("payload")))
+    original = free_name(records, "original")
     first = records.where(F.octet_length("payload") >= least_bytes).groupBy("payload_digest").agg(
-        F.min("record_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+        F.min("record_id").alias(original), F.count("*").alias("n")).where("n > 1").drop("n")
     first = materialize(first)
     if first.count() <= BROADCAST_PAYLOADS:
         first = F.broadcast(first)
-    revisit = F.col("original") != F.col("record_id")
+    revisit = F.col(original) != F.col("record_id")
     return records.join(first, "payload_digest", "left").select(
         *records.columns, F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.when(revisit, F.col("original")).alias("refers_to"))
+        F.when(revisit, F.col(original)).alias("refers_to"))
 
 
 def write_archives(records: DataFrame, path: str, written_at: str) -> None:
@@ -169,12 +172,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     heads = materialize(records.select("record_id", "record_type", "refers_to", "payload_digest",
                                        F.octet_length("payload").cast("long").alias("payload_bytes")))
+    own = ["record_id", "record_type", "refers_to", "payload_digest", "payload_bytes"]
     originals = heads.where("record_type = 'response'").select(
         F.col("record_id").alias("refers_to"), F.col("payload_digest").alias("its_digest"),
         F.col("payload_bytes").alias("its_bytes"))
-    return heads.join(originals, "refers_to", "left").select(
+    # Responses refer to nothing, so they stay out of the join.
+    revisits = heads.where("record_type = 'revisit'").join(originals, "refers_to", "left").select(
         "record_id", "record_type", "refers_to", F.coalesce("its_digest", "payload_digest").alias("payload_digest"),
         F.coalesce("payload_bytes", "its_bytes").alias("payload_bytes"))
+    return heads.where("record_type != 'revisit'").select(*own).unionByName(revisits)
 
 
 def deduplicate_archives(spark: SparkSession, source: str, target: str, written_at: str, least_bytes: int = 0) -> None:
