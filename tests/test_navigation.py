@@ -139,3 +139,40 @@ def test_redirect_link_report_by_hand(spark):
                for i, (t, h, b) in enumerate(rows)]
     folder = tables(spark, spark.createDataFrame(records + records[2:3], RECORD_SCHEMA))  # one record delivered twice
     assert [tuple(r) for r in navigation.redirect_link_report(spark, folder).collect()] == [("R", 3, 2, 1, 2)]
+
+
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        new = [i]
+        for j, y in enumerate(b, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+        row = new
+    return row[-1]
+
+
+@pytest.mark.parametrize("edits", [1, 2])
+def test_closest_titles_match_brute_force(spark, edits):
+    rng = random.Random(edits)
+    titles = sorted({"".join(rng.choices("abé😀", k=rng.randrange(1, 9))) for _ in range(220)})
+    pages, wanted = {t: rng.randrange(3) for t in titles[::2]}, titles[1::2]
+    want = {}
+    for target in wanted:
+        distance, _, title = min((edit_distance(target, t), -n, t) for t, n in pages.items())
+        if distance <= edits:
+            want[target] = (title, distance)
+    got = navigation.closest_titles(spark.createDataFrame([(t,) for t in wanted], "target string"),
+                                    spark.createDataFrame(list(pages.items()), "title string, in_degree long"), edits)
+    assert {r.target: (r.suggestion, r.distance) for r in got.collect()} == want and want
+
+
+def test_red_link_repairs_by_hand(spark):
+    pages = [("River", "[[Rivr]] [[river]] [[Lake]] [[Nothing alike]]"), ("Rivers", "[[River]] [[Rivr]]"), ("Laker", "")]
+    assert {tuple(r) for r in navigation.red_link_repairs(spark, tables(spark, dump(spark, pages))).collect()} == {
+        ("Rivr", "River", 1, 2), ("river", "River", 1, 1), ("Lake", "Laker", 1, 1)}
+
+
+def test_title_completions_by_hand(spark):
+    pages = [("Ab", "[[ac]]"), ("ac", ""), ("AB", "[[ac]]"), ("É", "[[ac]]")]
+    got = {(r.prefix, r.position): r.title for r in navigation.title_completions(spark, tables(spark, dump(spark, pages)), 2).collect()}
+    assert got == {("a", 1): "ac", ("a", 2): "AB", ("ac", 1): "ac", ("ab", 1): "AB", ("ab", 2): "Ab", ("é", 1): "É"}

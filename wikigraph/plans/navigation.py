@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wikigraph.functions import metadata as md, wikitext as wt
 from wikigraph.operators import extract, graph as g, paths, related
-from wikigraph.plans.snapshot import current_records, snapshot_link_edges
+from wikigraph.plans.snapshot import current_records, link_rank_latest_snapshot, snapshot_link_edges
 from wikigraph.session import materialize
 from wikigraph.sources.tables import dump_records
 
+#: Most single characters in which a misspelt link differs from the title that was meant.
+MAX_EDITS = 2
 START_PAGE = "Community_Noticeboard"
 
 
@@ -63,3 +65,54 @@ def redirect_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = links.groupBy("target", "src").agg(F.count("*").alias("n")).groupBy("target").agg(
         F.sum("n").alias("links"), F.count("*").alias("linking_pages"))
     return counts.join(redirects, "target").select("target", "links", "linking_pages", "redirect_records", "records")
+
+
+def title_completions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` highest-ranked pages for every beginning of a page title, to fill a search box while readers type.
+
+    Case doesn't matter.  Ranks that agree to 12 decimal places are ties and go by title.
+    """
+    ranked = link_rank_latest_snapshot(spark, tables_dir).withColumn("typed", F.lower("title"))
+    beginnings = ranked.select("title", "rank", F.explode(F.transform(
+        F.sequence(F.lit(1), F.length("typed")), lambda n: F.substr("typed", F.lit(1), n))).alias("prefix"))
+    # Each task first cuts its own pages to k per beginning, so a common first letter is no single task's work.
+    best = Window.partitionBy("prefix").orderBy(F.round("rank", 12).desc(), "title")
+    return beginnings.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select(
+        "prefix", "position", "title", "rank")
+
+
+def piece(title: Column, length: Column, i: int, edits: int, shift: int = 0) -> Column:
+    """Piece ``i`` of a title of ``length`` that is cut into ``edits + 1`` pieces, read ``shift`` characters further on."""
+    start, end = (F.floor(length * j / (edits + 1)).cast("int") for j in (i, i + 1))
+    return F.when(start + shift >= 0, F.struct(length.alias("length"), F.lit(i).alias("i"), F.substr(title, start + shift + 1, end - start).alias("text")))
+
+
+def closest_titles(wanted: DataFrame, pages: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """(target, suggestion, distance): for each ``target`` of ``wanted`` the closest title of ``pages`` (title, in_degree).
+
+    The distance counts single characters to insert, delete or replace, and is
+    at most ``edits``.  Ties go to the page with more links into it, then to the
+    first title.  Targets without such a page have no row.
+
+    Pages are cut into one piece more than there are edits.  One piece then
+    survives, moved by no more places than there are edits, so only titles that
+    share a piece are compared.
+    """
+    length = F.length("title")
+    stored = pages.select("title", "in_degree", F.explode(F.array(*[piece(F.col("title"), length, i, edits) for i in range(edits + 1)])).alias("key"))
+    lengths = [F.length("target") + d for d in range(-edits, edits + 1)]
+    looked_up = wanted.select("target", F.explode(F.array_distinct(F.array_compact(F.array(*[
+        F.when(n >= 0, piece(F.col("target"), n, i, edits, shift)) for n in lengths for i in range(edits + 1)
+        for shift in range(-edits, edits + 1)])))).alias("key"))
+    apart = F.levenshtein("target", "title", edits)
+    found = looked_up.join(stored, "key").select("target", "title", "in_degree", apart.alias("distance")).where("distance >= 0")
+    best = F.min(F.struct("distance", (-F.col("in_degree")).alias("fewer"), "title")).alias("best")
+    return found.groupBy("target").agg(best).select("target", F.col("best.title").alias("suggestion"), "best.distance")
+
+
+def red_link_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every link target that is no page, the page whose title is closest to what was written, if one is close."""
+    graph = g.graph_from_record_links(materialize(extract.distinct_record_links(dump_records(spark, tables_dir))))
+    missing = materialize(graph.pairs.groupBy(F.col("dst").alias("target")).agg(F.count("*").alias("links")).join(
+        graph.vertices.select(F.col("title").alias("target")), "target", "left_anti"))
+    return closest_titles(missing, materialize(graph.roles)).join(missing, "target").select("target", "suggestion", "distance", "links")
