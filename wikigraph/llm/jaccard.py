@@ -1,20 +1,24 @@
 """Group documents whose sets of word runs overlap strongly.
 
 The runs of a document are hashed into groups.  If two documents are alike
-enough, their sets differ in few runs, fewer than there are groups, so at least
-one group is the same in both.  Documents that share such a group meet.
+enough, their sets differ in few runs, fewer than there are groups, so several
+groups are the same in both.  Documents meet under the rarest groups that they share.
 
-The counts of runs in 64 groups are a document's point, and in 1,024 groups a finer one.  The sum of the smaller
-coordinates of two points bounds their overlap from above, which rules out
-most pairs that meet.  The sets of the rest are compared in full.
+The counts of runs in 256 groups are a document's point, and in 1,024 groups a finer one.  The sum of the smaller
+coordinates of two points bounds their overlap from above.  The points of
+documents that meet are packed into the leaves of an R-tree, and the same bound
+on the leaves' boxes and then on single points rules out most pairs.  The sets
+of the rest are compared in full.
 
 In large groups of copies not every pair is looked at.  First each document
 meets one other of each shared group, and links join into components.  Only
-documents that share a group but no component then meet pair by pair.
+documents that share a group but no component then go into the tree.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,7 +33,9 @@ from wikigraph.session import materialize
 PERCENT = 85
 WORDS = 4
 #: Coordinates of a document's coarse and fine point.
-POINT, FINE_POINT = 64, 1024
+POINT, FINE_POINT = 256, 1024
+#: Most documents in a leaf of the tree, and most pairs of them compared at a time.
+LEAF, BLOCK = 256, 8192
 #: Each class of set sizes ends at half as many again as the one before.
 CLASS_RATIO = 1.5
 #: A coordinate stops here; larger documents are compared without the bound.
@@ -78,23 +84,28 @@ def class_groups(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np
 
     Two sets of at most ``n`` runs that are alike differ in at most
     ``2 n (100 - percent) / (100 + percent)`` of them.  One group more is the
-    same in both; with the spare ones, one that is not empty.
+    same in both; with the spare ones, one that is not empty.  The more are
+    spare, the more groups any two alike sets have in common.
     """
     lows = [1]
     while lows[-1] <= largest:
         lows.append(max(lows[-1] + 1, int(lows[-1] * CLASS_RATIO)))
     lows = np.array([*lows, max(lows[-1] + 1, int(lows[-1] * CLASS_RATIO))], np.int64)
     differ = 2 * (lows[1:] - 1) * (100 - percent) // (100 + percent)
-    spare = 1 + differ // 50
+    spare = 1 + differ // 2
     return lows[:-1], differ + 1 + spare, spare
 
 
-def group_keys(runs: np.ndarray, bounds: np.ndarray, percent: int) -> pa.ListArray:
-    """For every text the hashes of its groups, under its own size class and the next one if a partner may be in it."""
+def group_keys(runs: np.ndarray, bounds: np.ndarray, percent: int) -> list[pa.Array]:
+    """For every text the hashes of its groups, and how many of them any alike text has too.
+
+    There are groups for the text's own size class and for the next one, if a partner may be in it.  Hashes of even
+    classes are even, those of odd classes odd; so are the two numbers of common groups.
+    """
     n = np.diff(bounds)
     lows, groups, spare = class_groups(percent, int(n.max(initial=1)))
     own = np.searchsorted(lows, n, "right") - 1
-    found_text, found_key = [], []
+    found_text, found_key, common = [], [], np.ones((2, len(n)), np.int64)
     for size_class, active in ((own, n > 0), (own + 1, (n > 0) & (100 * n >= percent * lows[np.minimum(own + 1, len(lows) - 1)]))):
         size_class = np.minimum(size_class, len(lows) - 1)
         m = np.where(active, groups[size_class], 0)
@@ -107,15 +118,21 @@ def group_keys(runs: np.ndarray, bounds: np.ndarray, percent: int) -> pa.ListArr
         text = np.repeat(np.arange(len(n)), m)
         index = np.arange(len(text)) - offset[text]
         empty = np.bincount(slot, minlength=len(text)) == 0
-        many_empty = np.bincount(text[empty], minlength=len(n)) > spare[size_class]
+        n_empty = np.bincount(text[empty], minlength=len(n))
+        many_empty = n_empty > spare[size_class]
         keep = ~empty | many_empty[text]
+        differ = np.minimum(groups[size_class] - spare[size_class] - 1, n * (100 - percent) // percent)
+        same = np.where(many_empty, 1, m - differ - n_empty)
+        common[size_class[active] % 2, np.flatnonzero(active)] = same[active]
         scheme = (size_class[text] << 40 | index).astype(np.uint64)
+        key = mixed(total + mixed(scheme + np.uint64(1)))
         found_text.append(text[keep])
-        found_key.append(mixed(total + mixed(scheme + np.uint64(1)))[keep])
+        found_key.append((key & ~np.uint64(1) | (size_class[text] % 2).astype(np.uint64))[keep])
     text, key = np.concatenate(found_text), np.concatenate(found_key)
     order = np.argsort(text, kind="stable")
     ends = np.searchsorted(text[order], np.arange(len(n) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(key[order].view(np.int64)))
+    return [pa.ListArray.from_arrays(pa.array(ends), pa.array(key[order].view(np.int64))),
+            *[pa.array(c.astype(np.int32)) for c in common]]
 
 
 def points(runs: np.ndarray, bounds: np.ndarray, size: int = POINT) -> pa.ListArray:
@@ -165,6 +182,106 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs
 
 
+def meetings(docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """``doc_id, key`` for the groups under which documents meet; alike ones meet under one group at least.
+
+    Alike documents have several groups in common.  If that is ``c``, any ``c - 1`` groups of a document can be left
+    out, as long as all documents leave out by the same order: those that most documents have go first.  So documents
+    that share no more than a passage don't meet.
+    """
+    keyed = over_texts("struct<keys: array<bigint>, even: int, odd: int>", words,
+                       lambda runs, bounds: group_keys(runs, bounds, percent))
+    met = Window.partitionBy("key")
+    rows = docs.select("doc_id", keyed("text").alias("g")).select("doc_id", "g.even", "g.odd", F.explode("g.keys").alias("key"))
+    shared = rows.select("doc_id", "key", F.when(F.col("key") % 2 == 0, F.col("even")).otherwise(F.col("odd")).alias("common")
+                         ).withColumn("times", F.count("*").over(met)).where("times > 1")
+    most_common = Window.partitionBy("doc_id", F.col("key") % 2 == 0).orderBy(F.desc("times"), F.desc("key"))
+    left = shared.withColumn("place", F.row_number().over(most_common)).where("place >= common").select("doc_id", "key")
+    return left.withColumn("times", F.count("*").over(met)).where("times > 1").select("doc_id", "key")
+
+
+def packed_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leaves of the tree from rows in the order of ``key`` and size: neighbours under one key, and the box around them."""
+    for batch in batches:
+        key, n = (batch[c].to_numpy(zero_copy_only=False) for c in ("key", "n"))
+        component = batch["component"].to_numpy(zero_copy_only=False)
+        coordinates = batch["point"].flatten().to_numpy(zero_copy_only=False).reshape(-1, POINT)
+        new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
+        since = np.arange(len(key)) - np.repeat(new, np.diff(np.r_[new, len(key)]))
+        starts = np.flatnonzero(since % LEAF == 0)
+        if not len(starts):
+            continue
+        ends = pa.array(np.r_[starts, len(key)].astype(np.int32))
+        box = np.maximum.reduceat(coordinates, starts)
+        columns = {
+            "key": key[starts], "first": batch["doc_id"].take(pa.array(starts)),
+            "n_low": np.minimum.reduceat(n, starts), "n_high": np.maximum.reduceat(n, starts),
+            "box": pa.ListArray.from_arrays(pa.array(np.arange(len(starts) + 1, dtype=np.int32) * POINT), pa.array(box.ravel())),
+            "docs": pa.ListArray.from_arrays(ends, batch["doc_id"]), "components": pa.ListArray.from_arrays(ends, pa.array(component)),
+            "sizes": pa.ListArray.from_arrays(ends, pa.array(n)),
+            "points": pa.array([coordinates[i:j].tobytes() for i, j in zip(starts, [*starts[1:], len(key)])], pa.binary())}
+        yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns.values()],
+                                         names=list(columns))
+
+
+def leaf_pairs(percent: int):
+    """A function over pairs of leaves ``x`` and ``y`` that gives the documents whose points leave room for a link."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                x, y = ({c: np.frombuffer(side[c].as_py(), np.int16).reshape(-1, POINT) if c == "points"
+                         else side[c].values.to_numpy(zero_copy_only=False) for c in ("docs", "components", "sizes", "points")}
+                        for side in (batch["x"][row], batch["y"][row]))
+                low, high = np.minimum.outer(x["sizes"], y["sizes"]), np.maximum.outer(x["sizes"], y["sizes"])
+                may = (100 * low >= percent * high) & np.not_equal.outer(x["components"], y["components"])
+                if x["docs"][0] == y["docs"][0]:
+                    may = np.triu(may, 1)
+                i, j = np.nonzero(may)
+                found = np.zeros(len(i), bool)
+                for k in range(0, len(i), BLOCK):
+                    a, b = i[k:k + BLOCK], j[k:k + BLOCK]
+                    most = np.minimum(x["points"][a], y["points"][b]).sum(axis=1, dtype=np.int64)
+                    found[k:k + BLOCK] = ((100 + percent) * most >= percent * (low[a, b] + high[a, b])) | (high[a, b] > MOST)
+                a, b = x["docs"][i[found]], y["docs"][j[found]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
+
+    return compare
+
+
+def tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that meet under a ``key``, are of different components, and whose points leave room for a link.
+
+    ``rows`` has ``key, doc_id, component, n, point``.  Sorted by key and size, neighbours form the leaves, at most
+    ``LEAF`` documents each, so the rows of one key may lie in many tasks.  Two leaves under a key are compared
+    only if their boxes leave room for a link.
+    """
+    order = ["key", "n", "doc_id"]
+    content = ["docs", "components", "sizes", "points"]
+    leaves = materialize(rows.select("key", "doc_id", "component", "n", "point").repartitionByRange(*order).sortWithinPartitions(
+        *order).mapInArrow(packed_leaves, "key long, first long, n_low long, n_high long, box array<smallint>, docs array<bigint>, "
+                                          "components array<bigint>, sizes array<bigint>, points binary"))
+    common = F.aggregate(F.zip_with("x.box", "y.box", lambda a, b: F.least(a, b).cast("long")), F.lit(0).cast("long"), lambda s, a: s + a)
+    x_low, x_high, y_low, y_high = (F.col(c) for c in ("x.n_low", "x.n_high", "y.n_low", "y.n_high"))
+    near = (F.col("x.first") < F.col("y.first")) & (100 * x_high >= percent * y_low) & (100 * y_high >= percent * x_low) & (
+        (F.greatest(x_high, y_high) > MOST) | ((100 + percent) * common >= percent * (x_low + y_low)))
+    across = leaves.alias("x").join(leaves.alias("y"), (F.col("x.key") == F.col("y.key")) & near).select(
+        *[F.struct(*[f"{side}.{c}" for c in content]).alias(side) for side in ("x", "y")])
+    within = leaves.where("size(docs) > 1").select(*[F.struct(*content).alias(side) for side in ("x", "y")])
+    return within.union(across).mapInArrow(leaf_pairs(percent), "a long, b long").distinct()
+
+
+def one_key_per_family(rows: DataFrame) -> DataFrame:
+    """``rows`` (``key, doc_id, component``) without keys that bring together just the documents another key does.
+
+    Keys of a single component are left out too.
+    """
+    members = rows.groupBy("key").agg(F.count("*").alias("k"), *[
+        F.sum(F.xxhash64("doc_id", F.lit(seed)).cast("decimal(38,0)")).alias(f"h{seed}") for seed in (1, 2)],
+        F.min("component").alias("low"), F.max("component").alias("high"))
+    kept = members.where("low != high").groupBy("k", "h1", "h2").agg(F.min("key").alias("key")).select("key")
+    return rows.join(kept, "key", "left_semi")
+
+
 def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -182,11 +299,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
         "doc_id != b").select(F.col("doc_id").alias("a"), "b"))
     distinct = docs.join(if_small(copies.select(F.col("a").alias("doc_id"))), "doc_id", "left_anti")
 
-    keyed = over_texts("struct<keys: array<bigint>>", words, lambda runs, bounds: [group_keys(runs, bounds, percent)])
-    met = Window.partitionBy("key")
-    shared = materialize(distinct.select("doc_id", F.explode(keyed("text").getField("keys")).alias("key")).select(
-        "doc_id", "key", F.min("doc_id").over(met).alias("low"), F.max("doc_id").over(met).alias("high")).where(
-        "low != high").select("doc_id", "key"))
+    shared = materialize(meetings(distinct, percent, words))
     schema = "struct<n: long, point: array<smallint>, fine: array<smallint>, runs: array<bigint>>"
     listed = over_texts(schema, words, lambda runs, bounds: [
         pa.array(np.diff(bounds)), points(runs, bounds), points(runs, bounds, FINE_POINT),
@@ -194,6 +307,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     sets = materialize(distinct.join(if_small(shared.select("doc_id").distinct()), "doc_id", "left_semi").select(
         "doc_id", listed("text").alias("s")).select("doc_id", "s.*"))
 
+    met = Window.partitionBy("key")
     centre = F.min(F.struct(F.xxhash64("doc_id", "key"), "doc_id")).over(met).getField("doc_id")
     stars = shared.select(F.col("doc_id").alias("a"), centre.alias("b")).where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -201,11 +315,8 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
 
     joined = shared.join(connected(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    apart = joined.select("*", F.min("component").over(met).alias("low"), F.max("component").over(met).alias("high")).where(
-        "low != high").select("doc_id", "key", "component").join(sets.select("doc_id", "n", "point"), "doc_id")
-    rest = apart.alias("x").join(apart.alias("y"), (F.col("x.key") == F.col("y.key")) & (
-        F.col("x.component") < F.col("y.component")) & may_overlap("x", "y", percent)).select(
-        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    apart = one_key_per_family(joined).join(sets.select("doc_id", "n", "point"), "doc_id")
+    rest = tree_pairs(apart, percent)
     groups = connected(copies.union(links).union(verified(rest, sets, percent)))
     return sizes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
