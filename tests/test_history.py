@@ -95,3 +95,11 @@ def test_history_of_an_empty_table(spark):
     folder = tables(spark, [])
     for job in (history.link_changes_between_dumps, history.rank_change_between_dumps, snapshot.hub_authority_scores, snapshot.anchor_text_index):
         assert job(spark, folder).count() == 0
+
+
+def test_a_link_that_stays_is_one_row_per_span_of_dates(spark):
+    dates = [datetime.date(2026, 7, 1) + datetime.timedelta(days=7 * i) for i in range(20)]
+    rows = [("stays", datetime.date(1, 1, 1), None), ("ends", dates[2], dates[17]), ("between", dates[3] + datetime.timedelta(days=1), dates[4])]
+    placed = history.by_span(spark.createDataFrame(rows, "name string, since date, until date"), dates, "since", "until")
+    got = {(r.name, r.span): r.present for r in placed.collect()}
+    assert got == {("stays", 0): 0xFFFF, ("stays", 1): 0b1111, ("ends", 0): 0xFFFC, ("ends", 1): 0b1}

@@ -13,13 +13,13 @@ without a date.  All dump files of one date count as one dump.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wikigraph.functions import metadata as md, wikitext as wt
 from wikigraph.operators import rank as r
-from wikigraph.operators.graph import listed_pages, page_roles
 from wikigraph.operators.order import rank_order, with_positions
 from wikigraph.session import materialize
 from wikigraph.sources.tables import dump_records
@@ -27,6 +27,8 @@ from wikigraph.sources.tables import dump_records
 #: Stands for a missing date: undated records are there before any dump, and undated revisions are the oldest.
 EARLIEST = "0001-01-01"
 DATE = ["dump_date"]
+#: Dates whose ranks are columns of one row.
+SPAN = 16
 
 
 def dump_dates(records: DataFrame) -> list[datetime.date]:
@@ -79,34 +81,70 @@ def link_changes_between_dumps(spark: SparkSession, tables_dir: str) -> DataFram
     return net.select("dump_date", "src", "dst", F.when(F.col("net") > 0, "added").otherwise("removed").alias("change"))
 
 
-def during(dates: list[datetime.date], since: str, until: str | None = None) -> Column:
-    """Those of ``dates`` from ``since`` on, and before ``until`` if there is one."""
+def by_span(rows: DataFrame, dates: list[datetime.date], since: str, until: str | None = None) -> DataFrame:
+    """``rows`` with ``span`` and ``present``, for each span of ``SPAN`` dates that overlaps ``since`` to ``until``.
+
+    Bit k of ``present`` tells whether the row counts on date k of the span.
+    """
     known = F.array(*[F.lit(d) for d in dates]).cast("array<date>")
-    late = F.lit(True) if until is None else F.col(until).isNull()
-    return F.filter(known, lambda d: (d >= F.col(since)) & (late if until is None else late | (d < F.col(until))))
+
+    def earlier(name: str) -> Column:
+        return F.size(F.filter(known, lambda d: d < F.col(name)))
+
+    last = F.lit(len(dates)) if until is None else F.when(F.col(until).isNull(), len(dates)).otherwise(earlier(until))
+    placed = rows.withColumn("_from", earlier(since)).withColumn("_to", last).where("_from < _to")
+    spans = placed.withColumn("span", F.explode(F.expr(f"sequence(int(_from div {SPAN}), int((_to - 1) div {SPAN}))")))
+    first, end = F.expr(f"greatest(_from - span * {SPAN}, 0)"), F.expr(f"least(_to - span * {SPAN}, {SPAN})")
+    bits = F.array(*[F.lit((1 << k) - 1) for k in range(SPAN + 1)])
+    return spans.withColumn("present", (bits[end] - bits[first]).cast("int")).drop("_from", "_to")
+
+
+def _on(bits: str, k: int) -> Column:
+    return F.col(bits).bitwiseAND(1 << k) != 0
 
 
 def ranks_after_dumps(records: DataFrame, dates: list[datetime.date], iterations: int = r.ITERATIONS,
                       damping: float = r.DAMPING) -> DataFrame:
     """(dump_date, title, rank): ranks of the snapshot after each dump.
 
-    The graphs of all dates are ranked together, each row keyed by its date, so
-    the number of jobs doesn't grow with the number of dumps.
+    The graphs of all dates are ranked together, so the number of jobs doesn't
+    grow with the number of dumps.  A link is one row for a whole span of dates,
+    and a page's ranks on these dates are columns of one row, so links that stay
+    are not stored again for every date.  Sums are exact, as in ``rank_step``.
     """
-    current = materialize(current_intervals(records))
-    edges = materialize(edge_intervals(current).select(F.explode(during(dates, "since", "until")).alias("dump_date"), "src", "dst"))
-    pages = current.select("title", "born").distinct().select(F.explode(during(dates, "born")).alias("dump_date"), "title")
-    roles = materialize(page_roles(pages, edges, DATE))
-    listed = listed_pages(roles, keys=DATE)
-    counts = materialize(listed.groupBy(*DATE).agg(F.count("*").alias("n")).select(
-        "dump_date", F.lit(damping).alias("damping"), ((1 - F.lit(damping)) / F.col("n")).alias("teleport"), (1 / F.col("n")).alias("rank")))
-    initial = listed.join(counts, DATE).select("dump_date", "title", "rank")
-    wedges, unlinked = materialize(r.weighted_edges(edges, DATE)), roles.where("in_degree = 0").select("dump_date", "title")
-    ranks = initial
-    for step in r.iterate_ranks(roles, wedges, initial, iterations, "damping", "teleport", DATE, unlinked=unlinked,
-                                params=counts.drop("rank")):
-        ranks = step.ranks
-    return ranks
+    if not dates:
+        return records.sparkSession.createDataFrame([], "dump_date date, title string, rank double")
+    current, each = materialize(current_intervals(records)), range(SPAN)
+    edges = materialize(by_span(edge_intervals(current), dates, "since", "until").select("span", "src", "dst", "present").repartition(
+        "span", "src"), in_place=True)
+    none = F.lit(0)
+    ends = (by_span(current.select("title", "born").distinct(), dates, "born").select("span", "title", "present", none.alias("out"), none.alias("in"))
+            .unionByName(edges.select("span", F.col("src").alias("title"), none.alias("present"), F.col("present").alias("out"), none.alias("in")))
+            .unionByName(edges.select("span", F.col("dst").alias("title"), none.alias("present"), none.alias("out"), F.col("present").alias("in"))))
+    pages = materialize(ends.groupBy("span", "title").agg(
+        F.bit_or("present").alias("present"), F.bit_or("in").alias("linked"),
+        *[F.sum(_on("out", k).cast("int")).cast("int").alias(f"degree_{k}") for k in each]), in_place=True)
+    # Listed pages are a source or no target; their number is N.
+    listed = [_on("present", k) & ((F.col(f"degree_{k}") > 0) | ~_on("linked", k)) for k in each]
+    counted = pages.groupBy("span").agg(*[F.sum(x.cast("long")).alias(f"n_{k}") for k, x in enumerate(listed)]).collect()
+    n = {row["span"] * SPAN + k: row[f"n_{k}"] for row in counted for k in each}
+
+    def of_date(k: int, value: Callable[[int], float]) -> Column:
+        return F.array(*[F.lit(value(n[i]) if n.get(i) else 0.0) for i in range(k, len(dates) + SPAN, SPAN)])[F.col("span")]
+
+    ranks = pages.select("*", *[F.when(x, of_date(k, lambda m: 1 / m)).alias(f"rank_{k}") for k, x in enumerate(listed)])
+    for i in range(iterations):
+        shares = ranks.select("span", F.col("title").alias("src"), *[
+            F.when(F.col(f"degree_{k}") > 0, F.col(f"rank_{k}") / F.col(f"degree_{k}")).cast(r.EXACT_SUM_TYPE).alias(f"share_{k}") for k in each])
+        received = edges.join(shares, ["span", "src"]).groupBy("span", F.col("dst").alias("title")).agg(
+            *[F.sum(F.when(_on("present", k), F.col(f"share_{k}"))).cast("double").alias(f"inbound_{k}") for k in each])
+        ranks = materialize(pages.join(received, ["span", "title"], "left").select(*pages.columns, *[
+            (damping * F.coalesce(f"inbound_{k}", F.lit(0.0)) + of_date(k, lambda m: (1 - damping) / m)).alias(f"rank_{k}") for k in each]),
+            in_place=True)
+    known = F.array(*[F.lit(d) for d in dates])
+    dated = F.array(*[F.when(_on("present", k), F.struct(F.get(known, F.col("span") * SPAN + k).alias("dump_date"), F.col(f"rank_{k}").alias("rank")))
+                      for k in each])
+    return ranks.select("title", F.explode(F.array_compact(dated)).alias("at")).select("at.dump_date", "title", "at.rank")
 
 
 def rank_change_between_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
