@@ -6,7 +6,7 @@ import pytest
 from tests.conftest import dump
 from wikigraph.operators import graph as g, rank as r
 from wikigraph.operators.order import rank_order, with_positions
-from wikigraph.session import materialize
+from wikigraph.session import materialize, settings
 
 TOL = 1e-12
 
@@ -147,6 +147,22 @@ def test_very_many_parallel_links(spark):
     assert got == {"A": 0.0, "B": pytest.approx(0.46, abs=1e-12), "C": pytest.approx(0.04, abs=1e-12)}
 
 
+def test_target_lists_are_neither_moved_nor_sorted_again(spark):
+    rows = [("A", "B")] * 3 + [("A", "C"), ("B", "A"), ("C", "A")]
+    wedges = r.weighted_edges(spark.createDataFrame(rows, "src string, dst string"))
+    lists = r.place_lists(r.target_lists(wedges))
+    got = sorted((row.src, row.out_degree, row.links, row.targets) for row in lists.collect())
+    assert got == [("A", 4, 1, ["C"]), ("A", 4, 3, ["B"]), ("B", 1, 1, ["A"]), ("C", 1, 1, ["A"])]
+    start = spark.createDataFrame([("A", 0.5), ("B", 0.25), ("C", 0.25)], "title string, rank double")
+    ranks = materialize(start.repartition("title"), in_place=True)
+    with settings(spark, adaptive_enabled="false", autoBroadcastJoinThreshold="-1"):
+        step = r.rank_step(lists, ranks, start.select("title").limit(0), 1.0, 0.0)
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert ranks_of(step) == {"A": 0.5, "B": 0.375, "C": 0.125}
+    before_union = plan[plan.index("SortMergeJoin"):]
+    assert before_union.count("Sort [") == 1 and "hashpartitioning(src" not in before_union
+
+
 def test_cut_ranking_rules(spark):
     from wikigraph.operators.order import cut_ranking
     run = r.rank_graph(g.build_link_graph(dump(spark, SINK)))

@@ -8,13 +8,16 @@ with damping ``d`` and teleport term ``t`` (``(1 - d) / N``).  Parallel
 edges count separately; rank held by pages without out-edges is not passed
 on and nothing is normalized, so ranks need not sum to 1.
 
-Plan per iteration: the edges, stored once by source with the out-degree
-attached, join the current ranks, which the last iteration left stored by
-title.  Both lie in matching partitions, so neither moves.  The contributions,
+Plan per iteration: the edges, stored once as a list of targets per source with
+the out-degree attached, join the current ranks, which the last iteration left
+stored by title.  Both lie in matching partitions, so neither moves, and the
+lists are sorted already.  The contributions,
 and a zero for every page that no edge points to, are summed per target with a
 partial aggregation.  These partial sums are the one shuffle of an iteration.
 Each new rank table is checkpointed, so the plan does not grow with the
 iteration count and a lost executor never recomputes earlier iterations.
+The pages of a dump are numbered first, so the iterations sort, move and sum
+numbers; titles are attached to the ranks that are asked for.
 
 ``keys`` lets one call rank several independent graphs at once (one per
 run of a saved-run table, say): every join and aggregation then also runs
@@ -44,6 +47,8 @@ ITERATIONS = 8
 EXACT_SUM_TYPE = "decimal(38,30)"
 # One contribution times a number of parallel links, which is exact in that type.
 SHARE_TYPE, LINKS_TYPE, MOST_LINKS = "decimal(32,30)", "decimal(5,0)", 99_999
+#: About as many targets stand in one list; a source with more has several lists.
+LIST_TARGETS = 10_000
 
 
 def _value(v: float | str) -> Column:
@@ -88,18 +93,32 @@ def unlinked_vertices(vertices: DataFrame, wedges: DataFrame, keys: Sequence[str
     return vertices.select(*keys, "title").join(targets, keys + ["title"], "left_anti")
 
 
-def place_edges(wedges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """(keys…, src, dst, out_degree, links): weighted edges, stored by source for all iterations.
+def merged_edges(wedges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys…, src, dst, out_degree, links): parallel edges as one row that counts its ``links``.
 
-    Parallel edges become one row that counts its ``links``, so a title with
-    very many records takes no more room than its distinct targets do.
+    So a title with very many records takes no more room than its distinct targets do.
     """
-    keys = list(keys)
     merged = wedges.groupBy(*keys, "src", "dst", "out_degree").agg(F.count(F.lit(1)).alias("n"))
     whole, rest = F.expr(f"n div {MOST_LINKS}").cast("int"), F.col("n") % MOST_LINKS
     counts = F.filter(F.concat(F.array_repeat(F.lit(MOST_LINKS).cast("bigint"), whole), F.array(rest)), lambda x: x > 0)
-    return materialize(merged.select(*keys, "src", "dst", "out_degree", F.explode(counts).alias("links")).repartition(*keys, "src"),
-                       in_place=True)
+    return merged.select(*keys, "src", "dst", "out_degree", F.explode(counts).alias("links"))
+
+
+def place_edges(wedges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``merged_edges``, stored by source for all iterations."""
+    return materialize(merged_edges(wedges, keys).repartition(*keys, "src"), in_place=True)
+
+
+def target_lists(wedges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys…, src, out_degree, links, targets): the targets to which a source has ``links`` parallel edges each."""
+    part = F.pmod(F.xxhash64("dst"), F.expr(f"out_degree div {LIST_TARGETS} + 1")).alias("part")
+    return merged_edges(wedges, keys).groupBy(*keys, "src", "out_degree", "links", part).agg(
+        F.collect_list("dst").alias("targets")).drop("part")
+
+
+def place_lists(lists: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``target_lists`` stored by source, in its order, for all iterations."""
+    return materialize(lists.repartition(*keys, "src").sortWithinPartitions(*keys, "src"), in_place=True)
 
 
 def rank_step(wedges: DataFrame, ranks: DataFrame, unlinked: DataFrame, damping: float | str,
@@ -107,7 +126,7 @@ def rank_step(wedges: DataFrame, ranks: DataFrame, unlinked: DataFrame, damping:
               observation: Observation | None = None) -> DataFrame:
     """One synchronous update: the next rank of every vertex.
 
-    ``wedges`` are those of ``place_edges``.  ``unlinked`` (computed once) are
+    ``wedges`` are those of ``place_edges`` or ``place_lists``.  ``unlinked`` (computed once) are
     the vertices that no edge points to.  They take part in the sums with a
     zero, so the vertex table is not joined again in any iteration.  With
     ``params`` (keys…, damping, teleport) the damping and teleport are per key
@@ -115,11 +134,14 @@ def rank_step(wedges: DataFrame, ranks: DataFrame, unlinked: DataFrame, damping:
     every task.
     """
     keys = list(keys)
+    listed = "targets" in wedges.columns
     shares = wedges.join(ranks.select(*keys, F.col("title").alias("src"), "rank"), keys + ["src"])
     if observation is not None:
-        shares = shares.observe(observation, F.sum("links").alias("links"))
+        shares = shares.observe(observation, F.sum(F.col("links") * F.size("targets") if listed else F.col("links")).alias("links"))
     share = (F.col("rank") / F.col("out_degree")).cast(SHARE_TYPE) * F.col("links").cast(LINKS_TYPE)
-    received = shares.select(*keys, F.col("dst").alias("title"), share.alias("share")).unionByName(
+    # The share is worked out once per list, before the list is taken apart.
+    shares = shares.select(*keys, "targets" if listed else "dst", share.alias("share"))
+    received = shares.select(*keys, (F.explode("targets") if listed else F.col("dst")).alias("title"), "share").unionByName(
         unlinked.select(*keys, "title", F.lit(0).cast(EXACT_SUM_TYPE).alias("share")))
     inbound = received.groupBy(*keys, "title").agg(F.sum("share").cast("double").alias("inbound"))
     if params is not None:
@@ -145,7 +167,7 @@ def iterate_ranks(vertices: DataFrame, wedges: DataFrame, initial: DataFrame, it
     """
     if unlinked is None:
         unlinked = materialize(unlinked_vertices(vertices, wedges, keys))
-    wedges = place_edges(wedges, keys)
+    wedges = place_lists(target_lists(wedges, keys), keys)
     ranks = initial
     for i in range(1, iterations + 1):
         observation = Observation(f"links_{i}_{uuid.uuid4().hex[:8]}") if count_links else None
@@ -184,7 +206,7 @@ def _empty_ranks(vertices: DataFrame) -> DataFrame:
 
 
 def prepare_graph(graph: LinkGraph, include_sinks: bool = False):
-    """Inputs of a ranking: page roles, weighted edges, initial ranks and N.
+    """Inputs of a ranking: page roles with a number ``page``, weighted edges, initial ranks and N.
 
     The parsed link table and the edges are cached first, so the dump is
     parsed once however many actions follow.  The per-page roles (title,
@@ -194,7 +216,7 @@ def prepare_graph(graph: LinkGraph, include_sinks: bool = False):
     """
     graph.record_links.persist(StorageLevel.MEMORY_AND_DISK)
     graph.edges.persist(StorageLevel.MEMORY_AND_DISK)
-    roles = materialize(graph.roles)
+    roles = materialize(graph.roles.withColumn("page", F.monotonically_increasing_id()))
     wedges = weighted_edges(graph.edges).persist(StorageLevel.MEMORY_AND_DISK)
     listed = listed_pages(roles, include_sinks)
     n = listed.count()
@@ -202,9 +224,31 @@ def prepare_graph(graph: LinkGraph, include_sinks: bool = False):
     return roles, wedges, initial, n
 
 
-def unlinked_pages(roles: DataFrame) -> DataFrame:
-    """Pages of a roles table that no edge points to."""
-    return roles.where(F.col("in_degree") == 0).select("title")
+def numbered_edges(edges: DataFrame, pages: DataFrame) -> DataFrame:
+    """(src, dst): ``edges`` between the numbers that ``pages`` (title, page) gives their titles."""
+    for end in ("dst", "src"):
+        numbers = pages.select(F.col("title").alias(end), F.col("page").alias("_page"))
+        edges = edges.join(numbers, end).drop(end).withColumnRenamed("_page", end)
+    return edges.select("src", "dst")
+
+
+def place_pages(pages: DataFrame) -> DataFrame:
+    """(page, name): titles stored by page number, as ranks of numbered pages are."""
+    return materialize(pages.select("page", F.col("title").alias("name")).repartition("page").sortWithinPartitions("page"),
+                       in_place=True)
+
+
+def named(ranks: DataFrame, names: DataFrame) -> DataFrame:
+    """(title, rank) of ranks whose ``title`` is a page number, by the titles of ``place_pages``."""
+    return ranks.withColumnRenamed("title", "page").join(names, "page").select(F.col("name").alias("title"), "rank")
+
+
+def numbered_graph(graph: LinkGraph, roles: DataFrame, initial: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Weighted edges, unlinked pages and initial ranks by page number, and the titles of the numbers."""
+    edges = weighted_edges(numbered_edges(graph.edges.select("src", "dst"), roles))
+    start = initial.join(roles.select("title", "page"), "title").select(F.col("page").alias("title"), "rank")
+    unlinked = roles.where(F.col("in_degree") == 0).select(F.col("page").alias("title"))
+    return edges, unlinked, start, place_pages(roles)
 
 
 def release(graph: LinkGraph, wedges: DataFrame) -> None:
@@ -229,8 +273,10 @@ def rank_graph(graph: LinkGraph, iterations: int = ITERATIONS, damping: float =
         if n == 0:
             return RankRun(0, damping, vertices, _empty_ranks(vertices), [])
         run = RankRun(n, damping, vertices, initial)
-        for step in iterate_ranks(vertices, wedges, initial, iterations, damping, run.teleport,
-                                  count_links=count_links, unlinked=unlinked_pages(vertices)):
+        edges, unlinked, start, names = numbered_graph(graph, vertices, initial)
+        for step in iterate_ranks(vertices, edges, start, iterations, damping, run.teleport,
+                                  count_links=count_links, unlinked=unlinked):
+            step = RankStep(step.iteration, named(step.ranks, names), step.links)
             run.steps.append(step)
             if on_step is not None:
                 on_step(step)
@@ -252,8 +298,8 @@ def rank_until_converged(graph: LinkGraph, tolerance: float = 1e-6, max_iteratio
         if n == 0:
             return RankRun(0, damping, vertices, _empty_ranks(vertices), []), 0
         run = RankRun(n, damping, vertices, initial)
-        unlinked, placed = unlinked_pages(vertices), place_edges(wedges)
-        ranks = initial
+        edges, unlinked, ranks, names = numbered_graph(graph, vertices, initial)
+        placed = place_lists(target_lists(edges))
         reached = 0
         for i in range(1, max_iterations + 1):
             nxt = rank_step(placed, ranks, unlinked, damping, run.teleport)
@@ -263,7 +309,7 @@ def rank_until_converged(graph: LinkGraph, tolerance: float = 1e-6, max_iteratio
             compared = nxt.join(before, "title", "left").observe(observation, F.max(change).alias("m"))
             ranks = materialize(compared.select("title", "rank"), in_place=True)
             reached = i
-            run.steps = [RankStep(i, ranks)]
+            run.steps = [RankStep(i, named(ranks, names))]
             largest = observation.get.get("m")
             if largest is None or largest < tolerance / n:
                 break
