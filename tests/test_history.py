@@ -12,6 +12,7 @@ import tempfile
 import pytest
 
 from tests.conftest import RECORD_SCHEMA, write_tables
+from wikigraph.operators import hubs, rank
 from wikigraph.plans import history, snapshot
 
 
@@ -83,6 +84,18 @@ def test_hubs_and_authorities(spark):
     assert [tuple(r) for r in unlinked.collect()] == [("A", 0.0, 0.0)]
 
 
+def test_pages_with_very_many_links_score_alike(spark, monkeypatch):
+    pages = spark.createDataFrame([(t,) for t in "ABCDEF"], "title string")
+    edges = spark.createDataFrame([(s, t) for s, to in {"A": "BCDEF", "B": "AC", "C": "A", "D": "A", "E": "AB", "F": "A"}.items() for t in to],
+                                  "src string, dst string")
+    whole = {row.title: (row.authority, row.hub) for row in hubs.hubs_and_authorities(pages, edges).collect()}
+    for module in (hubs, rank):
+        monkeypatch.setattr(module, "LIST_TARGETS", 2)
+    assert hubs._stored(edges)[1].select("src").distinct().collect() == [("A",)]
+    split = {row.title: (row.authority, row.hub) for row in hubs.hubs_and_authorities(pages, edges).collect()}
+    assert split == {t: pytest.approx(scores, abs=1e-12) for t, scores in whole.items()}
+
+
 def test_anchor_text_by_hand(spark):
     rows = [record(1, "x-20260701", "A", 1, "B", "B|b", "B|b|c", "B|", "C d|b", "C_d", "Red|b", "B|see: b", "C d"),
             record(2, "x-20260701", "B", 1, "C_d|b", "A| "), record(3, "x-20260701", "C d", 1), record(4, "x-20260701", "A", 0, "B|old")]
