@@ -8,8 +8,10 @@ from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
 from tests.compare import duck
-from wikigraph.plans import exports
+from tests.conftest import dump
+from wikigraph.plans import exports, ranking
 from wikigraph.plans.oracles import oracle_queries
 
 SQL = oracle_queries()
@@ -100,3 +102,19 @@ def test_rank_state_text(spark, tables, con):
         fields = line.split("\t")
         assert fields[0] == title and float(fields[1]) == pytest.approx(first[title], rel=1e-12)
         assert fields[2:] == (list(adjacency[title]) if adjacency.get(title) else [""])
+
+
+@pytest.mark.parametrize("module,job", [(exports, "dump_to_rankings")])
+def test_every_record_is_parsed_once(spark, tmp_path, monkeypatch, module, job):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(xml):
+        read.add(1)
+        return xml
+
+    records = dump(spark, [("A", "[[B]] [[C]]"), ("B", "[[A]]"), ("C", "")])
+    seen = records.withColumn("xml", counted.asNondeterministic()("xml"))
+    monkeypatch.setattr(module, "dump_records", lambda *_: seen)
+    assert getattr(module, job)(spark, "", output_dir=str(tmp_path / "out")).count() > 0
+    assert read.value == 3

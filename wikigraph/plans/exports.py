@@ -27,9 +27,9 @@ from wikigraph.sources.writers import (adjacency_text, all_or_nothing, rank_stat
 
 @contextmanager
 def _graph(spark: SparkSession, tables_dir: str) -> Iterator[g.LinkGraph]:
-    """The dump's graph, its parsed link table cached while the text checks, the adjacency and the ranking read it."""
+    """The dump's graph, its parsed link table and edges cached while the text checks, the adjacency and the ranking read them."""
     graph = g.build_link_graph(dump_records(spark, tables_dir))
-    with persisted(graph.record_links):
+    with persisted(graph.record_links, graph.edges):
         yield graph
 
 
@@ -116,7 +116,7 @@ def _publish_rankings(graph: g.LinkGraph, out: str, iterations: int, damping: fl
                       one_adjacency_file: bool) -> DataFrame:
     """Rank ``graph``, write its results under ``out`` and return the published rankings."""
     reject_unsafe_text(graph.vertices, ["title"])
-    spark, adjacency = graph.vertices.sparkSession, materialize(graph.adjacency())
+    spark, adjacency = graph.vertices.sparkSession, g.place_adjacency(graph.adjacency())
     write_lines(adjacency_text(adjacency), f"{out}/adjacency", single_file=one_adjacency_file)
 
     def save_state(step: r.RankStep) -> None:
