@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wikigraph.functions import wikitext as wt
 from wikigraph.operators import extract, graph as g, rank as r
 from wikigraph.operators.order import cut_ranking, rank_order, with_positions
-from wikigraph.session import fresh_output_dir, materialize
+from wikigraph.session import fresh_output_dir, materialize, persisted
 from wikigraph.plans.extraction import assign_namespaces
 from wikigraph.sources.tables import dump_records, read_table
 from wikigraph.sources.writers import write_adjacency, write_page_count, write_rank_state
@@ -95,12 +95,13 @@ def rank_snapshots(spark: SparkSession, tables_dir: str, output_dir: str | None
     """
     graph = g.build_link_graph(dump_records(spark, tables_dir))
     out = output_dir or fresh_output_dir(spark, "rank_snapshots")
-    adjacency = materialize(graph.adjacency())
+    with persisted(graph.record_links, graph.edges):
+        adjacency = g.place_adjacency(graph.adjacency())
 
-    def save(step: r.RankStep) -> None:
-        write_rank_state(step.ranks, adjacency, f"{out}/iter-{step.iteration:02d}")
+        def save(step: r.RankStep) -> None:
+            write_rank_state(step.ranks, adjacency, f"{out}/iter-{step.iteration:02d}")
 
-    run = r.rank_graph(graph, on_step=save)
+        run = r.rank_graph(graph, on_step=save)
     if not run.steps:
         return run.initial.select(F.lit(0).cast("int").alias("iteration"), "title", "rank").limit(0)
     return _tagged(run, range(1, len(run.steps) + 1))
