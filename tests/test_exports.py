@@ -104,7 +104,7 @@ def test_rank_state_text(spark, tables, con):
         assert fields[2:] == (list(adjacency[title]) if adjacency.get(title) else [""])
 
 
-@pytest.mark.parametrize("module,job", [(ranking, "rank_snapshots"), (exports, "dump_to_rankings")])
+@pytest.mark.parametrize("module,job", [(ranking, "link_rank_with_sinks"), (ranking, "rank_snapshots"), (exports, "dump_to_rankings")])
 def test_every_record_is_parsed_once(spark, tmp_path, monkeypatch, module, job):
     read = spark.sparkContext.accumulator(0)
 

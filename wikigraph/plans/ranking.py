@@ -41,8 +41,9 @@ def link_rank_with_sinks(spark: SparkSession, tables_dir: str, output_dir: str |
     """
     graph = g.build_link_graph(dump_records(spark, tables_dir))
     out = output_dir or fresh_output_dir(spark, "link_rank_with_sinks")
-    write_adjacency(graph.adjacency(include_sinks=True), f"{out}/adjacency")
-    run = r.rank_graph(graph, include_sinks=True)
+    with persisted(graph.record_links, graph.edges):
+        write_adjacency(materialize(graph.adjacency(include_sinks=True)), f"{out}/adjacency")
+        run = r.rank_graph(graph, include_sinks=True)
     write_page_count(spark.createDataFrame([(run.n,)], "n bigint"), f"{out}/page_count")
     return run.final
 
