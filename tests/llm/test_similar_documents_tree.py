@@ -49,3 +49,19 @@ def test_tree_finds_all_pairs_whose_points_leave_room(spark):
     found = jaccard.tree_pairs(spark.createDataFrame(rows, ROWS), 85).collect()
     assert len(expected) > 100 and len(found) == len(expected) and {tuple(r) for r in found} == expected
     assert jaccard.tree_pairs(spark.createDataFrame([], ROWS), 85).collect() == []
+
+
+def test_components_first_meet_in_their_closest_documents(spark):
+    """Two large groups of near copies give a pair for each two leaves, not one for every two of their documents."""
+    point = np.random.default_rng(5).poisson(1.0, jaccard.POINT)
+    rows = []
+    for doc_id in range(240):
+        moved = point.copy()
+        moved[:20 + doc_id % 30] += 1 + doc_id % 2
+        rows.append((7, doc_id, doc_id % 2, int(moved.sum()), moved.tolist()))
+    rows[100], rows[201] = ((7, doc_id, doc_id % 2, int(point.sum()), point.tolist()) for doc_id in (100, 201))
+    rows = spark.createDataFrame(rows, ROWS)
+    assert jaccard.tree_pairs(rows, 85).count() == 120 * 120
+    found = {tuple(r) for r in jaccard.tree_pairs(rows, 85, closest=True).collect()}
+    # The session has four partitions, so there are four leaves at most, and ten pairs of them.
+    assert (201, 100) in found and len(found) <= 10

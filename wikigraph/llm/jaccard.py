@@ -4,7 +4,7 @@ The runs of a document are hashed into groups.  If two documents are alike
 enough, their sets differ in few runs, fewer than there are groups, so several
 groups are the same in both.  Documents meet under the rarest groups that they share.
 
-The counts of runs in 256 groups are a document's point, and in 1,024 groups a finer one.  The sum of the smaller
+The counts of runs in 1,024 groups are a document's point, and in 256 groups a coarser one.  The sum of the smaller
 coordinates of two points bounds their overlap from above.  The points of
 documents that meet are packed into the leaves of an R-tree, and the same bound
 on the leaves' boxes and then on single points rules out most pairs.  The sets
@@ -12,7 +12,10 @@ of the rest are compared in full.
 
 In large groups of copies not every pair is looked at.  First each document
 meets one other of each shared group, and links join into components.  Only
-documents that share a group but no component then go into the tree.
+documents that share a group but no component then go into the tree.  There two
+components first meet in their closest documents alone, which joins most of
+those that any link joins.  All pairs are looked at only between the components
+that are still apart.
 """
 
 from __future__ import annotations
@@ -32,8 +35,8 @@ from wikigraph.session import materialize
 
 PERCENT = 85
 WORDS = 4
-#: Coordinates of a document's coarse and fine point.
-POINT, FINE_POINT = 256, 1024
+#: Coordinates of a document's point and of its coarse one, which adds up every 256th of them.
+POINT, COARSE = 1024, 256
 #: Most documents in a leaf of the tree, and most pairs of them compared at a time.
 LEAF, BLOCK = 256, 8192
 #: Each class of set sizes ends at half as many again as the one before.
@@ -144,6 +147,11 @@ def points(runs: np.ndarray, bounds: np.ndarray, size: int = POINT) -> pa.ListAr
                                     pa.array(np.minimum(counts, MOST).astype(np.int16)))
 
 
+def coarse(coordinates: np.ndarray) -> np.ndarray:
+    """Coarse points of the points in the rows of ``coordinates``."""
+    return np.minimum(coordinates.reshape(-1, POINT // COARSE, COARSE).sum(axis=1, dtype=np.int32), MOST).astype(np.int16)
+
+
 def over_texts(schema: str, words: int, make):
     """A column function that gives ``make(runs, bounds)``, a list of arrays, for whole batches of texts and runs of ``words``."""
     @F.arrow_udf(schema)
@@ -171,10 +179,10 @@ def may_overlap(a: str, b: str, percent: int, point: str = "point") -> Column:
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets overlap enough: by coarse points, by fine points, then run by run."""
+    """Those of ``pairs`` (``a``, ``b``) whose sets overlap enough: by coarse points, by points, then run by run."""
     common = F.size(F.array_intersect("x.runs", "y.runs"))
     enough = 100 * common >= percent * (F.col("x.n") + F.col("y.n") - common)
-    for column, test in (("point", may_overlap("x", "y", percent)), ("fine", may_overlap("x", "y", percent, "fine")),
+    for column, test in (("coarse", may_overlap("x", "y", percent, "coarse")), ("point", may_overlap("x", "y", percent)),
                          ("runs", enough)):
         side = sets.select("doc_id", "n", column)
         pairs = pairs.join(side.alias("x"), F.col("a") == F.col("x.doc_id")).join(
@@ -212,48 +220,67 @@ def packed_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if not len(starts):
             continue
         ends = pa.array(np.r_[starts, len(key)].astype(np.int32))
-        box = np.maximum.reduceat(coordinates, starts)
+        box = np.maximum.reduceat(coarse(coordinates), starts)
         columns = {
             "key": key[starts], "first": batch["doc_id"].take(pa.array(starts)),
             "n_low": np.minimum.reduceat(n, starts), "n_high": np.maximum.reduceat(n, starts),
-            "box": pa.ListArray.from_arrays(pa.array(np.arange(len(starts) + 1, dtype=np.int32) * POINT), pa.array(box.ravel())),
+            "box": pa.ListArray.from_arrays(pa.array(np.arange(len(starts) + 1, dtype=np.int32) * COARSE), pa.array(box.ravel())),
             "docs": pa.ListArray.from_arrays(ends, batch["doc_id"]), "components": pa.ListArray.from_arrays(ends, pa.array(component)),
             "sizes": pa.ListArray.from_arrays(ends, pa.array(n)),
-            "points": pa.array([coordinates[i:j].tobytes() for i, j in zip(starts, [*starts[1:], len(key)])], pa.binary())}
+            "points": pa.array([pa.compress(coordinates[i:j].tobytes(), "zstd", asbytes=True)
+                                for i, j in zip(starts, [*starts[1:], len(key)])], pa.binary())}
         yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns.values()],
                                          names=list(columns))
 
 
-def leaf_pairs(percent: int):
-    """A function over pairs of leaves ``x`` and ``y`` that gives the documents whose points leave room for a link."""
+def leaf_content(leaf: pa.StructScalar) -> dict[str, np.ndarray]:
+    """Documents, components, sizes, points and coarse points of a leaf."""
+    found = {c: leaf[c].values.to_numpy(zero_copy_only=False) for c in ("docs", "components", "sizes")}
+    size = 2 * POINT * len(found["docs"])
+    found["points"] = np.frombuffer(pa.decompress(leaf["points"].as_py(), size, "zstd", asbytes=True), np.int16).reshape(-1, POINT)
+    return found | {"coarse": coarse(found["points"])}
+
+
+def leaf_pairs(percent: int, closest: bool = False):
+    """A function over pairs of leaves ``x`` and ``y`` that gives the documents whose points leave room for a link.
+
+    With ``closest``, of all pairs between two components it gives the one whose points have most in common.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                x, y = ({c: np.frombuffer(side[c].as_py(), np.int16).reshape(-1, POINT) if c == "points"
-                         else side[c].values.to_numpy(zero_copy_only=False) for c in ("docs", "components", "sizes", "points")}
-                        for side in (batch["x"][row], batch["y"][row]))
+                x, y = (leaf_content(batch[side][row]) for side in ("x", "y"))
                 low, high = np.minimum.outer(x["sizes"], y["sizes"]), np.maximum.outer(x["sizes"], y["sizes"])
                 may = (100 * low >= percent * high) & np.not_equal.outer(x["components"], y["components"])
                 if x["docs"][0] == y["docs"][0]:
                     may = np.triu(may, 1)
                 i, j = np.nonzero(may)
-                found = np.zeros(len(i), bool)
-                for k in range(0, len(i), BLOCK):
-                    a, b = i[k:k + BLOCK], j[k:k + BLOCK]
-                    most = np.minimum(x["points"][a], y["points"][b]).sum(axis=1, dtype=np.int64)
-                    found[k:k + BLOCK] = ((100 + percent) * most >= percent * (low[a, b] + high[a, b])) | (high[a, b] > MOST)
-                a, b = x["docs"][i[found]], y["docs"][j[found]]
+                for points in ("coarse", "points"):
+                    most = np.zeros(len(i), np.int64)
+                    for k in range(0, len(i), BLOCK):
+                        most[k:k + BLOCK] = np.minimum(x[points][i[k:k + BLOCK]], y[points][j[k:k + BLOCK]]).sum(axis=1, dtype=np.int64)
+                    both = low[i, j] + high[i, j]
+                    room = ((100 + percent) * most >= percent * both) | (high[i, j] > MOST)
+                    i, j, share = i[room], j[room], most[room] / both[room]
+                if closest:
+                    order = np.argsort(-share, kind="stable")
+                    i, j = i[order], j[order]
+                    ends = np.sort(np.stack([x["components"][i], y["components"][j]]), axis=0)
+                    first = np.unique(ends, axis=1, return_index=True)[1]
+                    i, j = i[first], j[first]
+                a, b = x["docs"][i], y["docs"][j]
                 yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
 
     return compare
 
 
-def tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
+def tree_pairs(rows: DataFrame, percent: int, closest: bool = False) -> DataFrame:
     """Pairs ``a, b`` that meet under a ``key``, are of different components, and whose points leave room for a link.
 
     ``rows`` has ``key, doc_id, component, n, point``.  Sorted by key and size, neighbours form the leaves, at most
     ``LEAF`` documents each, so the rows of one key may lie in many tasks.  Two leaves under a key are compared
-    only if their boxes leave room for a link.
+    only if their boxes leave room for a link.  With ``closest``, two leaves
+    give one pair at most of any two components.
     """
     order = ["key", "n", "doc_id"]
     content = ["docs", "components", "sizes", "points"]
@@ -267,7 +294,7 @@ def tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
     across = leaves.alias("x").join(leaves.alias("y"), (F.col("x.key") == F.col("y.key")) & near).select(
         *[F.struct(*[f"{side}.{c}" for c in content]).alias(side) for side in ("x", "y")])
     within = leaves.where("size(docs) > 1").select(*[F.struct(*content).alias(side) for side in ("x", "y")])
-    return within.union(across).mapInArrow(leaf_pairs(percent), "a long, b long").distinct()
+    return within.union(across).mapInArrow(leaf_pairs(percent, closest), "a long, b long").distinct()
 
 
 def one_key_per_family(rows: DataFrame) -> DataFrame:
@@ -300,9 +327,9 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     distinct = docs.join(if_small(copies.select(F.col("a").alias("doc_id"))), "doc_id", "left_anti")
 
     shared = materialize(meetings(distinct, percent, words))
-    schema = "struct<n: long, point: array<smallint>, fine: array<smallint>, runs: array<bigint>>"
+    schema = "struct<n: long, coarse: array<smallint>, point: array<smallint>, runs: array<bigint>>"
     listed = over_texts(schema, words, lambda runs, bounds: [
-        pa.array(np.diff(bounds)), points(runs, bounds), points(runs, bounds, FINE_POINT),
+        pa.array(np.diff(bounds)), points(runs, bounds, COARSE), points(runs, bounds),
         pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(runs.view(np.int64)))])
     sets = materialize(distinct.join(if_small(shared.select("doc_id").distinct()), "doc_id", "left_semi").select(
         "doc_id", listed("text").alias("s")).select("doc_id", "s.*"))
@@ -313,10 +340,11 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = materialize(verified(stars, sets, percent))
 
-    joined = shared.join(connected(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    apart = one_key_per_family(joined).join(sets.select("doc_id", "n", "point"), "doc_id")
-    rest = tree_pairs(apart, percent)
-    groups = connected(copies.union(links).union(verified(rest, sets, percent)))
+    for closest in (True, False):
+        joined = shared.join(connected(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id"))
+        apart = one_key_per_family(joined).join(sets.select("doc_id", "n", "point"), "doc_id")
+        links = materialize(links.union(verified(tree_pairs(apart, percent, closest), sets, percent)))
+    groups = connected(copies.union(links))
     return sizes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
