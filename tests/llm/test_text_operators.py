@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from wikigraph.llm import groups, jaccard, language, lines, packing, pieces, repetition, simhash, token_files, url_filter, warc
+from wikigraph.llm import chunks, groups, jaccard, language, lines, packing, pieces, repetition, simhash, token_files, url_filter, warc
 from wikigraph.llm.chunks import ID_TYPE
 
 ODD = [None, "", "  \n ", "a", "A b\na b\n\na b", "é è  ê x", "日本 語 😀", "don't ('tis 12,5 <|endoftext|>", "x " * 5000]
@@ -270,3 +270,17 @@ def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 200)]
     found = {r.node: r.component for r in groups.connected(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 1 for i in range(1, 31)} | {i: 100 for i in range(100, 140)}
+
+
+def test_tokenizers_get_few_chunks_at_once():
+    """A batch with many new words, made up for the test, is tokenized in small portions."""
+    portions = []
+
+    def encode(texts):
+        portions.append(len(texts))
+        return [[len(t)] for t in texts]
+
+    words = [f"w{i}" for i in range(3 * chunks.AT_ONCE + 1)]
+    ids, bounds = chunks.ChunkMemo(encode).encode(pa.array([" ".join(words), "", "w1"]))
+    assert sum(portions) == len(words) + 1 and max(portions) <= chunks.AT_ONCE
+    assert ids.tolist() == [len(w) + (i > 0) for i, w in enumerate(words)] + [2] and bounds.tolist() == [0, len(words), len(words), len(words) + 1]

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 #: Ids as they are stored: unsigned 32-bit, little-endian.
 ID_TYPE = np.dtype("<u4")
+#: Most chunks that a tokenizer gets at once.  What it returns takes far more memory than the ids.
+AT_ONCE = 2048
 
 
 def _byte_set(*ranges: tuple[int, int]) -> np.ndarray:
@@ -84,7 +86,7 @@ class ChunkMemo:
     """
 
     def __init__(self, encode_batch: Callable[[list[str]], list[list[int]]], at_punctuation: bool = False,
-                 max_chunks: int = 500_000, max_chars: int = 48):
+                 max_chunks: int = 250_000, max_chars: int = 48):
         self.encode_batch, self.at_punctuation = encode_batch, at_punctuation
         self.max_chunks, self.max_chars = max_chunks, max_chars
         self.memo: dict[str, bytes] = {}
@@ -98,10 +100,12 @@ class ChunkMemo:
         new = [i for i, p in enumerate(packed) if p is None]
         if len(self.memo) + len(new) > self.max_chunks:
             self.memo.clear()
-        for i, ids in zip(new, self.encode_batch([distinct[i] for i in new]), strict=True):
-            packed[i] = np.asarray(ids, ID_TYPE).tobytes()
-            if len(distinct[i]) <= self.max_chars and len(self.memo) < self.max_chunks:
-                self.memo[distinct[i]] = packed[i]
+        for at in range(0, len(new), AT_ONCE):
+            some = new[at:at + AT_ONCE]
+            for i, ids in zip(some, self.encode_batch([distinct[i] for i in some]), strict=True):
+                packed[i] = np.asarray(ids, ID_TYPE).tobytes()
+                if len(distinct[i]) <= self.max_chars and len(self.memo) < self.max_chunks:
+                    self.memo[distinct[i]] = packed[i]
         which = coded.indices.to_numpy(zero_copy_only=False)
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
         ids, reached = gather(np.frombuffer(b"".join(packed), ID_TYPE), (np.cumsum(sizes) - sizes)[which], sizes[which])
@@ -109,7 +113,11 @@ class ChunkMemo:
 
 
 def text_groups(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``max_bytes`` each; a longer text stands alone.  Nulls become empty texts."""
+    """Consecutive slices of about ``max_bytes`` each; a longer text stands alone.  Nulls become empty texts.
+
+    Worker processes live on from task to task, so what Arrow has freed by
+    the end goes back to the system.
+    """
     texts = texts.cast(pa.string()).fill_null("")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
@@ -118,3 +126,4 @@ def text_groups(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[pa.Arra
         to = max(at + 1, int(np.searchsorted(ends, done + max_bytes, "right")))
         yield texts[at:to]
         at = to
+    pa.default_memory_pool().release_unused()

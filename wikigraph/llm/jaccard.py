@@ -39,6 +39,8 @@ WORDS = 4
 POINT, COARSE = 1024, 256
 #: Most documents in a leaf of the tree, and most pairs of them compared at a time.
 LEAF, BLOCK = 256, 8192
+#: Bytes of text whose runs are hashed together.
+GROUP_BYTES = 2_000_000
 #: Each class of set sizes ends at half as many again as the one before.
 CLASS_RATIO = 1.5
 #: A coordinate stops here; larger documents are compared without the bound.
@@ -158,7 +160,7 @@ def over_texts(schema: str, words: int, make):
     def column(texts: pa.Array) -> pa.Array:
         names = [c.split(":")[0] for c in schema.removeprefix("struct<").split(", ")]
         parts = [pa.StructArray.from_arrays(make(*run_sets(g, words)), names=names)
-                 for g in (text_groups(texts) if len(texts) else [pa.array([], pa.string())])]
+                 for g in (text_groups(texts, GROUP_BYTES) if len(texts) else [pa.array([], pa.string())])]
         return pa.concat_arrays(parts)
 
     return column

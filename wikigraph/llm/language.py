@@ -25,6 +25,8 @@ SWITCH_PENALTY = 20.0
 #: Least log-likelihood of a word in a language, against its best one.
 WORST_WORD = -15.0
 BUCKETS = 1 << 16
+#: Bytes of text whose paths are found together; more would be faster, but take more memory.
+GROUP_BYTES = 2_000_000
 
 #: First code point of each run of one script.  Letters outside Latin ... Hangul count as "other".
 SCRIPT_STARTS = [
@@ -214,7 +216,7 @@ def with_language(docs: DataFrame, model: LanguageModel, column: str = "language
 
     @F.arrow_udf(LABELS)
     def labelled(texts: pa.Array) -> pa.Array:
-        parts = [label_texts(g, shared.value, penalty) for g in text_groups(texts, 24_000_000)]
+        parts = [label_texts(g, shared.value, penalty) for g in text_groups(texts, GROUP_BYTES)]
         return pa.concat_arrays(parts) if parts else label_texts(pa.array([], pa.string()), shared.value)
 
     return docs.withColumn(column, labelled(F.col("text").cast("string")))

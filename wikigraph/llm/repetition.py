@@ -28,6 +28,8 @@ MAX_COVERED = 0.45
 #: Longest single repeat, in words.
 MAX_REPEAT_WORDS = 100
 MIN_WORDS = 50
+#: Bytes of text that are sorted together; the arrays for it take many times as much memory.
+GROUP_BYTES = 2_000_000
 SYMBOLS = b"#*$%&|<>"
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -178,10 +180,10 @@ def with_repetition(docs: DataFrame, column: str = "repetition", min_repeat: int
     judged by itself; other columns pass through, and one named ``column`` is
     replaced.
     """
-    @F.pandas_udf(MEASURES)
-    def measured(texts: pd.Series) -> pd.DataFrame:
-        groups = text_groups(pa.array(texts, pa.string()))
+    @F.arrow_udf(MEASURES)
+    def measured(texts: pa.Array) -> pa.Array:
+        groups = text_groups(texts, GROUP_BYTES) if len(texts) else [pa.array([], pa.string())]
         found = [measure_texts(g, min_repeat, max_covered, max_repeat) for g in groups]
-        return pd.concat(found, ignore_index=True) if found else measure_texts(pa.array([], pa.string()))
+        return pa.RecordBatch.from_pandas(pd.concat(found), preserve_index=False).to_struct_array()
 
     return docs.withColumn(column, measured(F.col("text").cast("string")))
