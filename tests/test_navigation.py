@@ -11,6 +11,7 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import RECORD_SCHEMA, dump, write_tables
 from wikigraph.operators import paths, related
@@ -166,6 +167,17 @@ def test_closest_titles_match_brute_force(spark, edits):
     assert {r.target: (r.suggestion, r.distance) for r in got.collect()} == want and want
 
 
+def test_few_pieces_of_a_misspelt_link_are_looked_up(spark):
+    sizes = [navigation.pieces_of_close_titles(F.lit("abcdefghijklmnopqrstuvwxyz"), edits) for edits in (0, 1, 2)]
+    assert tuple(spark.range(1).select(*map(F.size, sizes)).first()) == (1, 6, 19)
+
+
+def test_closest_titles_of_empty_missing_and_repeated_titles(spark):
+    wanted = spark.createDataFrame([("",), (None,), ("abc",), ("abc",), ("far from all",)], "target string")
+    pages = spark.createDataFrame([("a", 1), ("ab", 5), ("abcd", 2), ("abcd", 2), (None, 9), ("abd", 2)], "title string, in_degree long")
+    assert sorted(map(tuple, navigation.closest_titles(wanted, pages).collect())) == [("", "a", 1), ("abc", "ab", 1)]
+
+
 def test_red_link_repairs_by_hand(spark):
     pages = [("River", "[[Rivr]] [[river]] [[Lake]] [[Nothing alike]]"), ("Rivers", "[[River]] [[Rivr]]"), ("Laker", "")]
     assert {tuple(r) for r in navigation.red_link_repairs(spark, tables(spark, dump(spark, pages))).collect()} == {

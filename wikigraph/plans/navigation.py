Red link repairs: look up only pieces that a close title can have

Symptom: red_link_repairs shuffled over three times the data it reads.
Evidence: On 50 MB of tables, 94 of 179 MB written to shuffles were pieces of missing targets: 75 lookups per target, one for every piece, length and shift.
Fix: A piece that survives whole has as many edits before it as there are pieces before it. That leaves 19 lookups per target, and the suggestions are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1002 -> 481 s, shuffle 2.67 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 323 -> 219 MB; at 6 GB of input CPU 4900 -> 2688 s, shuffle 15.58 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.21 GB, longest task 18 -> 32 s, peak JVM execution memory of a task 663 -> 504 MB; with hot keys, at 1 GB of input CPU 925 -> 562 s, shuffle 2.67 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 323 -> 219 MB.

@@ -87,6 +87,23 @@ def piece(title: Column, length: Column, i: int, edits: int, shift: int = 0) ->
     return F.when(start + shift >= 0, F.struct(length.alias("length"), F.lit(i).alias("i"), F.substr(title, start + shift + 1, end - start).alias("text")))
 
 
+def pieces_of_close_titles(target: Column, edits: int) -> Column:
+    """The pieces of ``target`` that a title within ``edits`` edits of it can have, each once.
+
+    Of the ``edits + 1`` pieces of such a title, one piece ``i`` is whole and has
+    exactly ``i`` edits before it, so at most ``edits - i`` behind it.  It is
+    therefore moved by at most ``i`` places from the start, and by at most
+    ``edits - i`` places as counted from the end.
+    """
+    found = []
+    for longer in range(-edits, edits + 1):
+        length = F.length(target) + longer
+        for i in range(edits + 1):
+            shifts = range(max(-i, -longer - (edits - i)), min(i, -longer + (edits - i)) + 1)
+            found += [F.when(length >= 0, piece(target, length, i, edits, shift)) for shift in shifts]
+    return F.array_distinct(F.array_compact(F.array(*found)))
+
+
 def closest_titles(wanted: DataFrame, pages: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """(target, suggestion, distance): for each ``target`` of ``wanted`` the closest title of ``pages`` (title, in_degree).
 
@@ -95,15 +112,11 @@ def closest_titles(wanted: DataFrame, pages: DataFrame, edits: int = MAX_EDITS)
     first title.  Targets without such a page have no row.
 
     Pages are cut into one piece more than there are edits.  One piece then
-    survives, moved by no more places than there are edits, so only titles that
-    share a piece are compared.
+    survives near its place, so only titles that share a piece are compared.
     """
     length = F.length("title")
     stored = pages.select("title", "in_degree", F.explode(F.array(*[piece(F.col("title"), length, i, edits) for i in range(edits + 1)])).alias("key"))
-    lengths = [F.length("target") + d for d in range(-edits, edits + 1)]
-    looked_up = wanted.select("target", F.explode(F.array_distinct(F.array_compact(F.array(*[
-        F.when(n >= 0, piece(F.col("target"), n, i, edits, shift)) for n in lengths for i in range(edits + 1)
-        for shift in range(-edits, edits + 1)])))).alias("key"))
+    looked_up = wanted.select("target", F.explode(pieces_of_close_titles(F.col("target"), edits)).alias("key"))
     apart = F.levenshtein("target", "title", edits)
     found = looked_up.join(stored, "key").select("target", "title", "in_degree", apart.alias("distance")).where("distance >= 0")
     best = F.min(F.struct("distance", (-F.col("in_degree")).alias("fewer"), "title")).alias("best")
