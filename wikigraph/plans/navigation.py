Red link repairs: pieces of titles travel as hashes

Symptom: red_link_repairs moved and sorted each looked-up piece as a record of length, number and text.
Evidence: On 50 MB of tables these pieces were still the largest shuffle, 38 of 123 MB written.
Fix: The pieces only choose which titles are compared, so a 64-bit hash of the piece is enough as the join key. The suggestions are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1002 -> 481 s, shuffle 2.67 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 323 -> 219 MB; at 6 GB of input CPU 4900 -> 2688 s, shuffle 15.58 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.21 GB, longest task 18 -> 32 s, peak JVM execution memory of a task 663 -> 504 MB; with hot keys, at 1 GB of input CPU 925 -> 562 s, shuffle 2.67 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 323 -> 219 MB.

@@ -82,9 +82,12 @@ def title_completions(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
 
 
 def piece(title: Column, length: Column, i: int, edits: int, shift: int = 0) -> Column:
-    """Piece ``i`` of a title of ``length`` that is cut into ``edits + 1`` pieces, read ``shift`` characters further on."""
+    """A hash of piece ``i`` of a title of ``length`` that is cut into ``edits + 1`` pieces, read ``shift`` characters further on.
+
+    Pieces only choose the titles to compare, so two pieces with one hash do no harm.
+    """
     start, end = (F.floor(length * j / (edits + 1)).cast("int") for j in (i, i + 1))
-    return F.when(start + shift >= 0, F.struct(length.alias("length"), F.lit(i).alias("i"), F.substr(title, start + shift + 1, end - start).alias("text")))
+    return F.when(start + shift >= 0, F.xxhash64(length, F.lit(i), F.substr(title, start + shift + 1, end - start)))
 
 
 def pieces_of_close_titles(target: Column, edits: int) -> Column:
