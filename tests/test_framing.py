@@ -69,3 +69,17 @@ def test_framing_of_compressed_files_with_small_splits(spark):
             assert sorted((r.file_name, r.start_offset, r.xml) for r in got) == want, sub
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_files_are_scanned_once_to_number_their_lines(spark):
+    folder = tempfile.mkdtemp(prefix="wikigraph-framing-")
+    for name, text in FILES.items():
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write(text)
+    with framing.read_dump_lines(spark, folder) as lines:
+        plan = lines._jdf.queryExecution().withCachedData().toString()
+        numbered = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+    assert plan.count("InMemoryRelation") == 2 and "Relation [value" not in plan
+    assert numbered == [(name, i, line) for name, text in FILES.items() for i, line in enumerate(text.splitlines(), 1)]
+    got = framing.read_records(spark, folder).collect()
+    assert sorted((r.file_name, r.start_offset, r.xml) for r in got) == expected(FILES)

Framing of dump files: every file is read and decompressed once

Symptom: frame_compressed_dump read every dump file twice, and every framed copy four times or more to compare it.
Evidence: Half of the scan stages only counted lines, to number them. Six comparisons of two copies each followed.
Fix: The numbered lines stay cached until the records are found, then are released. One grouped count compares all copies, with the same rows rejected. The streamed framing of dump files numbers its lines the same way.
Effect: at 1 GB of input CPU 1158 -> 856 s, shuffle 0.45 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.46 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 202 -> 151 MB; at 6 GB of input CPU 4846 -> 4020 s, shuffle 3.67 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 25.86 -> 15.75 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 370 -> 117 MB; with hot keys, at 1 GB of input CPU 998 -> 862 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.46 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -27,12 +27,14 @@ scan, so each row holds one record at most and is parsed where it is read.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wikigraph.session import materialize
+from wikigraph.session import materialize, persisted
 
 # Record tags of a dump: a record runs from START_TAG to the next END_TAG.
 START_TAG = "<page>"
@@ -46,21 +48,17 @@ def _exclusive_sum(value: str, partition: list[str], order: list[str]) -> F.Colu
     return F.coalesce(F.sum(value).over(w), F.lit(0)).cast("bigint")
 
 
-def _running_offsets(df: DataFrame, value: str, within: list[str], order: list[str], out: str,
-                     cache: bool = False) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over all earlier rows of the same file.
+def _inside_blocks(df: DataFrame, value: str, within: list[str], order: list[str]) -> DataFrame:
+    """Add the running sum of ``value`` inside each (file_name, block), and the block's total, in one window pass."""
+    return (df.withColumn("_inside", _exclusive_sum(value, ["file_name", "block"] + within, order))
+            .withColumn("_block_total", F.sum(value).over(Window.partitionBy("file_name", "block"))))
+
 
-    One window pass per (file_name, block) gives both the running sum inside
-    the block and the block's total; the running sum over the few block
-    totals of a file is then joined back.  With ``cache`` the windowed rows
-    are kept (memory, spilling to disk) so the input is scanned and shuffled
-    once although two branches read it.
+def _across_blocks(staged: DataFrame, out: str) -> DataFrame:
+    """Add ``out``, the sum over all earlier rows of the file, to the rows of ``_inside_blocks``, which are read twice.
+
+    The running sum over the few block totals of a file is joined back.
     """
-    block = Window.partitionBy("file_name", "block")
-    staged = (df.withColumn("_inside", _exclusive_sum(value, ["file_name", "block"] + within, order))
-              .withColumn("_block_total", F.sum(value).over(block)))
-    if cache:
-        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     totals = staged.groupBy("file_name", "block").agg(F.max("_block_total").alias("_total"))
     offsets = totals.select("file_name", "block",
                             _exclusive_sum("_total", ["file_name"], ["block"]).alias("_before"))
@@ -69,18 +67,35 @@ def _running_offsets(df: DataFrame, value: str, within: list[str], order: list[s
             .drop("_inside", "_block_total", "_before"))
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
-    """Add a 1-based ``line_no`` to lines read from files.
+def _running_offsets(df: DataFrame, value: str, within: list[str], order: list[str], out: str,
+                     cache: bool = False) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all earlier rows of the same file.
+
+    With ``cache`` the windowed rows are kept (memory, spilling to disk) so the
+    input is scanned and shuffled once although two branches read it.
+    """
+    staged = _inside_blocks(df, value, within, order)
+    if cache:
+        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    return _across_blocks(staged, out)
+
+
+@contextmanager
+def number_lines(raw: DataFrame) -> Iterator[DataFrame]:
+    """Add a 1-based ``line_no`` to lines read from files, for the duration of a block.
 
     ``raw`` holds (file_name, block, seq, line): ``block`` orders the splits
-    of a file and ``seq`` the lines inside a split.
+    of a file and ``seq`` the lines inside a split.  The lines stay cached
+    until the block ends, so the files are read and decompressed once.
     """
-    numbered = _running_offsets(raw.withColumn("_one", F.lit(1).cast("bigint")), "_one", [], ["seq"], "lines_before")
-    return numbered.select("file_name", (F.col("lines_before") + 1).cast("bigint").alias("line_no"), "line")
+    with persisted(_inside_blocks(raw.withColumn("_one", F.lit(1).cast("bigint")), "_one", [], ["seq"])) as (staged,):
+        numbered = _across_blocks(staged, "lines_before")
+        yield numbered.select("file_name", (F.col("lines_before") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of dump files (plain or compressed, chosen by file name) with line numbers.
+@contextmanager
+def read_dump_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """Lines of dump files (plain or compressed, chosen by file name) with line numbers, for the duration of a block.
 
     Each split of a file is a block; within a split the scan order gives the
     line order.  ``file_name`` drops a ``.gz``/``.bz2`` codec suffix.
@@ -90,7 +105,8 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("seq"),
                    F.col("value").alias("line")))
-    return number_lines(raw)
+    with number_lines(raw) as lines:
+        yield lines
 
 
 def _split_pattern(start_tag: str, end_tag: str) -> str:
@@ -204,4 +220,5 @@ def read_records(spark: SparkSession, path: str, start_tag: str = START_TAG, end
     A record runs from ``start_tag`` to the first ``end_tag`` after it, both
     included; neither tag may hold a newline.
     """
-    return frame_records(read_dump_lines(spark, path), block_lines, start_tag, end_tag)
+    with read_dump_lines(spark, path) as lines:
+        return frame_records(lines, block_lines, start_tag, end_tag)
