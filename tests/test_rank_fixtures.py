@@ -138,6 +138,19 @@ def test_an_iteration_has_one_exchange(spark):
         assert node not in plan
 
 
+def test_page_roles_read_the_edges_once(spark):
+    graph = g.build_link_graph(dump(spark, DUPLICATE))
+    assert graph.roles._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == 1
+    assert {tuple(row) for row in graph.roles.collect()} == {("X", 3, 2), ("Y", 1, 2), ("Z", 1, 1)}
+
+
+def test_page_roles_keep_unknown_ends_and_keys(spark):
+    pages = spark.createDataFrame([(1, "A"), (2, "A"), (2, None)], "run int, title string")
+    edges = spark.createDataFrame([(1, "A", "A"), (1, "A", None), (2, "B", "A")], "run int, src string, dst string")
+    assert {tuple(row) for row in g.page_roles(pages, edges, ["run"]).collect()} == {
+        (1, "A", 2, 1), (1, None, 0, 1), (2, "A", 0, 1), (2, "B", 1, 0), (2, None, 0, 0)}
+
+
 def test_very_many_parallel_links(spark):
     wedges = spark.range(250_000).selectExpr("'A' as src", "if(id < 230000, 'B', 'C') as dst", "250000L as out_degree")
     placed = r.place_edges(wedges)

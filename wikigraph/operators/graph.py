Page roles: both ends of the links come from one pass

Symptom: red_link_repairs removed links to missing pages twice, once to count the links out of a page and once for those into it.
Evidence: Each of the two joins shuffled all links of the dump, 26 MB and 11 MB on 50 MB of tables.
Fix: Every link is read once and gives a row for each of its ends. All jobs that use page roles gain from it, and their results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1002 -> 481 s, shuffle 2.67 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 323 -> 219 MB; at 6 GB of input CPU 4900 -> 2688 s, shuffle 15.58 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.21 GB, longest task 18 -> 32 s, peak JVM execution memory of a task 663 -> 504 MB; with hot keys, at 1 GB of input CPU 925 -> 562 s, shuffle 2.67 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 323 -> 219 MB.

@@ -48,10 +48,10 @@ def remove_red_links(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
 def page_roles(vertices: DataFrame, edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """(keys…, title, out_degree, in_degree) for every page; parallel edges counted."""
     zero = F.lit(0).cast("bigint")
-    one = F.lit(1).cast("bigint")
-    ends = (vertices.select(*keys, "title", zero.alias("o"), zero.alias("i"))
-            .unionByName(edges.select(*keys, F.col("src").alias("title"), one.alias("o"), zero.alias("i")))
-            .unionByName(edges.select(*keys, F.col("dst").alias("title"), zero.alias("o"), one.alias("i"))))
+    # Both ends come from one pass over the edges, so the join that removes red links runs once.
+    linked = edges.unpivot([*keys], ["src", "dst"], "end", "title")
+    ends = vertices.select(*keys, "title", zero.alias("o"), zero.alias("i")).unionByName(linked.select(
+        *keys, "title", *[(F.col("end") == end).cast("bigint").alias(n) for n, end in (("o", "src"), ("i", "dst"))]))
     return ends.groupBy(*keys, "title").agg(F.sum("o").alias("out_degree"), F.sum("i").alias("in_degree"))
 
 
