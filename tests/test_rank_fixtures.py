@@ -151,6 +151,18 @@ def test_page_roles_keep_unknown_ends_and_keys(spark):
         (1, "A", 2, 1), (1, None, 0, 1), (2, "A", 0, 1), (2, "B", 1, 0), (2, None, 0, 0)}
 
 
+def test_numbering_reads_the_edges_once(spark):
+    graph = g.build_link_graph(dump(spark, DUPLICATE))
+    roles, wedges, initial, _ = r.prepare_graph(graph)
+    edges = r.numbered_graph(graph, roles, initial)[0]
+    # One join for each end of an edge, and one for the degrees.
+    assert edges._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 3
+    titles = {row.page: row.title for row in roles.collect()}
+    assert sorted((titles[e.src], titles[e.dst], e.out_degree) for e in edges.collect()) == sorted(
+        (e.src, e.dst, e.out_degree) for e in wedges.collect())
+    r.release(graph, wedges)
+
+
 def test_very_many_parallel_links(spark):
     wedges = spark.range(250_000).selectExpr("'A' as src", "if(id < 230000, 'B', 'C') as dst", "250000L as out_degree")
     placed = r.place_edges(wedges)

Ranking: out-degrees come from the page roles

Symptom: write_rank_state_text, like every ranking of a dump, gave the links their page numbers twice.
Evidence: The second time only counted the links of each source, which the page roles hold already.
Fix: The ranking takes the out-degrees from the page roles. The ranks are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1233 -> 862 s, shuffle 2.22 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.81 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 286 -> 252 MB; at 6 GB of input CPU 2882 -> 2549 s, shuffle 12.74 -> 9.83 GB, spill 0.00 -> 0.00 GB, read 18.57 -> 10.85 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 910 -> 876 MB; with hot keys, at 1 GB of input CPU 1218 -> 1073 s, shuffle 2.22 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.81 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 286 -> 252 MB.

@@ -55,11 +55,15 @@ def _value(v: float | str) -> Column:
     return F.lit(float(v)) if isinstance(v, (int, float)) else F.col(v)
 
 
-def weighted_edges(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """(keys…, src, dst, out_degree): edges with their source's edge count."""
+def weighted_edges(edges: DataFrame, keys: Sequence[str] = (), degrees: DataFrame | None = None) -> DataFrame:
+    """(keys…, src, dst, out_degree): edges with their source's edge count.
+
+    ``degrees`` (keys…, src, out_degree) are the counts if they are known; else the edges are read twice.
+    """
     keys = list(keys)
-    degree = edges.groupBy(*keys, "src").agg(F.count(F.lit(1)).alias("out_degree"))
-    return edges.select(*keys, "src", "dst").join(degree, keys + ["src"])
+    if degrees is None:
+        degrees = edges.groupBy(*keys, "src").agg(F.count(F.lit(1)).alias("out_degree"))
+    return edges.select(*keys, "src", "dst").join(degrees, keys + ["src"])
 
 
 def rank_contributions(wedges: DataFrame, ranks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -245,7 +249,8 @@ def named(ranks: DataFrame, names: DataFrame) -> DataFrame:
 
 def numbered_graph(graph: LinkGraph, roles: DataFrame, initial: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Weighted edges, unlinked pages and initial ranks by page number, and the titles of the numbers."""
-    edges = weighted_edges(numbered_edges(graph.edges.select("src", "dst"), roles))
+    degrees = roles.select(F.col("page").alias("src"), "out_degree")
+    edges = weighted_edges(numbered_edges(graph.edges.select("src", "dst"), roles), degrees=degrees)
     start = initial.join(roles.select("title", "page"), "title").select(F.col("page").alias("title"), "rank")
     unlinked = roles.where(F.col("in_degree") == 0).select(F.col("page").alias("title"))
     return edges, unlinked, start, place_pages(roles)
