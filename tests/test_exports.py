@@ -10,9 +10,11 @@ import pytest
 
 from pyspark.sql import functions as F
 from tests.compare import duck
-from tests.conftest import dump
+from tests.conftest import dump, write_tables
 from wikigraph.plans import exports, ranking
 from wikigraph.plans.oracles import oracle_queries
+from wikigraph.session import settings
+from wikigraph.sources.writers import rank_state_text
 
 SQL = oracle_queries()
 
@@ -118,3 +120,19 @@ def test_every_record_is_parsed_once(spark, tmp_path, monkeypatch, module, job):
     monkeypatch.setattr(module, "dump_records", lambda *_: seen)
     assert getattr(module, job)(spark, "", output_dir=str(tmp_path / "out")).count() > 0
     assert read.value == 3
+
+
+def test_saved_rank_state_does_not_move_the_link_lists(spark, tmp_path, monkeypatch):
+    tables = write_tables(spark, str(tmp_path / "tables"), dump_records=dump(spark, [("A", "[[B]] [[C]]"), ("B", "[[A]]"), ("C", "")]))
+    plans = []
+
+    def planned(ranks, adjacency):
+        with settings(spark, adaptive_enabled="false", autoBroadcastJoinThreshold="-1"):
+            lines = rank_state_text(ranks, adjacency)
+            plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        return lines
+
+    monkeypatch.setattr(exports, "rank_state_text", planned)
+    lines = exports.write_rank_state_text(spark, tables, output_dir=str(tmp_path / "out"))
+    assert {r.title: r.line.split("\t")[2:] for r in lines.collect()} == {"A": ["B", "C"], "B": ["A"], "C": [""]}
+    assert plans[0].count("Exchange") == 1

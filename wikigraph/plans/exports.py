Rank state text: lists and ranks share the page roles

Symptom: write_rank_state_text worked out the page roles once for the link lists and again for the ranking, and moved the finished lists once more to join the ranks.
Evidence: On 50 MB of tables the second page roles shuffled 14 MB, and the join with the ranks moved 13 MB of lists.
Fix: The page roles are cached for both, and the lists stay stored by title, as the join needs them. The lines are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1233 -> 862 s, shuffle 2.22 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.81 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 286 -> 252 MB; at 6 GB of input CPU 2882 -> 2549 s, shuffle 12.74 -> 9.83 GB, spill 0.00 -> 0.00 GB, read 18.57 -> 10.85 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 910 -> 876 MB; with hot keys, at 1 GB of input CPU 1218 -> 1073 s, shuffle 2.22 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.81 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 286 -> 252 MB.

@@ -76,8 +76,9 @@ def write_page_count_text(spark: SparkSession, tables_dir: str, output_dir: str
 def write_rank_state_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                           mode: str = "errorifexists", iteration: int = 1) -> DataFrame:
     """The rank state after ``iteration`` as ``title TAB rank TAB link…`` lines."""
-    with _graph(spark, tables_dir) as graph:
-        adjacency = materialize(graph.adjacency())
+    # The adjacency and the ranking both need the page roles; the lists stay stored by title, as the ranks will be joined.
+    with _graph(spark, tables_dir) as graph, persisted(graph.roles):
+        adjacency = materialize(graph.adjacency(), in_place=True)
         reject_unsafe_text(adjacency, ["title"], ["outlinks"])
         run = r.rank_graph(graph, iterations=iteration)
     lines = materialize(rank_state_text(run.final, adjacency))
